@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import reports, stats
-from .sources.tables import read_table
+from .operators import audit, migrate, reports, settings, slots, stats
+from .plans import startup
+from .sources.tables import read_table, table_path, table_row_counts
 
 # Default reference time: the end of the current snapshot of the tables.
 DEFAULT_AS_OF = dt.datetime(2025, 7, 7, 0, 0, 0)
@@ -112,3 +113,87 @@ def printer_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.fleet_summary(_t(spark, tables_dir, "printers"), _t(spark, tables_dir, "bookings"))
+
+
+# ---- calendar ----------------------------------------------------------------
+
+def slot_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slots.slot_grid(_t(spark, tables_dir, "slot_bookings"))
+
+
+def week_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slots.week_schedule(_t(spark, tables_dir, "slot_bookings"))
+
+
+def slot_availability(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return slots.slot_availability(_t(spark, tables_dir, "slot_bookings"), as_of)
+
+
+def slots_in_hours(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return slots.slots_in_hours(_t(spark, tables_dir, "slot_requests"), as_of)
+
+
+def weekly_slot_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slots.weekly_slot_utilisation(_t(spark, tables_dir, "slot_bookings"))
+
+
+# ---- migration -----------------------------------------------------------------
+
+def _booking_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "cnc_bookings")
+    )
+
+
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b, s, c = (spark.read.parquet(table_path(tables_dir, n)) for n in ("bookings", "slot_bookings", "cnc_bookings"))
+    return migrate.schema_report(spark, {"bookings": b, "slot_bookings": s, "cnc_bookings": c})
+
+
+def backfill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migrate.backfill_report(*_booking_tables(spark, tables_dir))
+
+
+def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migrate.status_report(*_booking_tables(spark, tables_dir))
+
+
+def backfill_completed_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migrate.completed_at_report(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"))
+
+
+def drop_personal_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migrate.drop_personal_columns(_t(spark, tables_dir, "bookings"))
+
+
+def dedupe_team_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return migrate.dedupe_team_slots(_t(spark, tables_dir, "slot_bookings"))
+
+
+def migrate_legacy_cnc(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    rows = migrate.legacy_cnc_rows(_t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "cnc_bookings"), as_of)
+    return rows.select(*migrate.LEGACY_CNC_COLUMNS)
+
+
+def startup_migration(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    return startup.startup_migration(spark, tables_dir, as_of, out_dir)
+
+
+def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_constraints(
+        _t(spark, tables_dir, "printers"), *_booking_tables(spark, tables_dir)
+    )
+
+
+def load_printers(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return settings.load_printers(spark, _t(spark, tables_dir, "printers"), **params)
+
+
+def upsert_settings(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return settings.upsert_settings(spark, _t(spark, tables_dir, "setting_changes"), as_of)
+
+
+def load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_row_counts(spark, tables_dir, ["printers", "bookings", "slot_bookings", "cnc_bookings", "setting_changes"])

@@ -113,6 +113,10 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Legacy columns that older dumps carry and migrated tables no longer have.
+OPTIONAL_COLUMNS: dict[str, set[str]] = {"bookings": set(PERSONAL_COLUMNS)}
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared column names and types."""
 
@@ -121,13 +125,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(found: StructType, declared: StructType, name: str) -> None:
-    """Raise :class:`SchemaMismatch` when a declared column is absent or typed differently."""
+def check_schema(found: StructType, declared: StructType, name: str, optional: set[str] = frozenset()) -> None:
+    """Raise :class:`SchemaMismatch` when a declared column is absent or typed differently.
+
+    Columns named in ``optional`` may be absent, but must have the declared type when present.
+    """
     by_name = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:
         if field.name not in by_name:
-            problems.append(f"missing column {field.name}")
+            if field.name not in optional:
+                problems.append(f"missing column {field.name}")
         elif by_name[field.name] != field.dataType:
             problems.append(
                 f"column {field.name} is {by_name[field.name].simpleString()},"
@@ -152,8 +160,13 @@ def read_table(
     """
     declared = schema or SCHEMAS[name]
     path = table_path(tables_dir, name)
-    if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+    optional = OPTIONAL_COLUMNS.get(name, set()) if schema is None else set()
+    if strict or optional:
+        found = spark.read.parquet(path).schema
+        if strict:
+            check_schema(found, declared, name, optional)
+        present = set(found.fieldNames())
+        declared = StructType([f for f in declared.fields if f.name in present or f.name not in optional])
     return spark.read.schema(declared).parquet(path)
 
 
