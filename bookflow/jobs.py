@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import audit, migrate, reports, settings, slots, stats
-from .plans import startup
+from .operators import admission, audit, files, migrate, reports, retention, settings, slots, stats, transitions, validate
+from .plans import intake, maintenance, startup
 from .sources.tables import read_table, table_path, table_row_counts
 
 # Default reference time: the end of the current snapshot of the tables.
@@ -197,3 +197,172 @@ def upsert_settings(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
 
 def load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_row_counts(spark, tables_dir, ["printers", "bookings", "slot_bookings", "cnc_bookings", "setting_changes"])
+
+
+# ---- attachments and retention ---------------------------------------------------
+
+def _request_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        _t(spark, tables_dir, "print_requests"), _t(spark, tables_dir, "slot_requests"),
+        _t(spark, tables_dir, "cnc_requests"),
+    )
+
+
+def screen_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.screen_attachments(*_request_tables(spark, tables_dir))
+
+
+def store_attachments(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      provider: str = "local", prefix: str = files.DEFAULT_S3_PREFIX) -> DataFrame:
+    return files.store_attachments(*_request_tables(spark, tables_dir), as_of, provider=provider, prefix=prefix)
+
+
+def scan_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.scan_attachments(_t(spark, tables_dir, "file_inventory"))
+
+
+def resolve_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.resolve_attachments(*_booking_tables(spark, tables_dir), _t(spark, tables_dir, "file_inventory"))
+
+
+def retention_candidates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         days: int = retention.DEFAULT_RETENTION_DAYS, batch: int = retention.DEFAULT_BATCH) -> DataFrame:
+    return retention.retention_candidates(*_booking_tables(spark, tables_dir), as_of, days, batch)
+
+
+def release_attachments(spark: SparkSession, tables_dir: str, policy: str = "retention",
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return retention.release_attachments(
+        *_booking_tables(spark, tables_dir), _t(spark, tables_dir, "release_results"), policy=policy, as_of=as_of
+    )
+
+
+def referenced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.referenced_files(*_booking_tables(spark, tables_dir))
+
+
+def orphan_files(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    refs = retention.referenced_files(*_booking_tables(spark, tables_dir))
+    return retention.orphan_files(_t(spark, tables_dir, "file_inventory"), refs, as_of)
+
+
+def maintenance_cycle(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      days: int = retention.DEFAULT_RETENTION_DAYS, batch: int = retention.DEFAULT_BATCH,
+                      out_dir: str | None = None) -> DataFrame:
+    return maintenance.maintenance_cycle(spark, tables_dir, as_of, days, batch, out_dir)
+
+
+# ---- submissions -------------------------------------------------------------------
+
+def validate_print_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.print_request_errors(_t(spark, tables_dir, "print_requests"))
+
+
+def validate_cnc_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.cnc_request_errors(_t(spark, tables_dir, "cnc_requests"))
+
+
+def validate_slot_requests(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return validate.slot_request_errors(_t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of)
+
+
+def manual_tickets(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return validate.manual_tickets(_t(spark, tables_dir, "print_requests"), _t(spark, tables_dir, "cnc_requests"), as_of)
+
+
+def admit_slots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    judged = admission.admit_slot_requests(
+        spark, _t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of
+    )
+    return judged.select("seq", "error", "accepted")
+
+
+def append_accepted(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    provider: str = "local") -> DataFrame:
+    pr, sr, cr = _request_tables(spark, tables_dir)
+    b, s, c = _booking_tables(spark, tables_dir)
+    p_new = admission.new_print_rows(pr, validate.print_request_errors(pr), b, as_of, provider)
+    c_new = admission.new_cnc_rows(cr, validate.cnc_request_errors(cr), c, as_of, provider)
+    s_new = admission.new_slot_rows(admission.admit_slot_requests(spark, sr, s, as_of), s, as_of, provider)
+    cols = admission.APPENDED_COLUMNS
+    return p_new.select(*cols).unionByName(s_new.select(*cols)).unionByName(c_new.select(*cols))
+
+
+def print_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return intake.print_intake(_t(spark, tables_dir, "print_requests"), _t(spark, tables_dir, "bookings"), as_of)["outcomes"]
+
+
+def cnc_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return intake.cnc_intake(_t(spark, tables_dir, "cnc_requests"), _t(spark, tables_dir, "cnc_bookings"), as_of)["outcomes"]
+
+
+def slot_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return intake.slot_intake(
+        spark, _t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of
+    )["outcomes"]
+
+
+# ---- commands ----------------------------------------------------------------------------
+
+def _cmds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "commands")
+
+
+def assign_printers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.assign_printers(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"),
+                                       _t(spark, tables_dir, "printers"))[0]
+
+
+def start_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.start_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"),
+                                    _t(spark, tables_dir, "printers"))[0]
+
+
+def complete_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.complete_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+
+
+def reject_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.reject_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+
+
+def collect_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.collect_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+
+
+def cancel_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.cancel_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+
+
+def set_printer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.set_printer_status(_cmds(spark, tables_dir), _t(spark, tables_dir, "printers"),
+                                          _t(spark, tables_dir, "bookings"))["outcomes"]
+
+
+def complete_cnc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.complete_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings"))[0]
+
+
+def reject_cnc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.reject_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings"))[0]
+
+
+def collect_cnc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.collect_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings"))[0]
+
+
+def complete_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.complete_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"))[0]
+
+
+def cancel_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.cancel_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"))[0]
+
+
+def delete_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.delete_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"),
+                                    _t(spark, tables_dir, "release_results"))[0]
+
+
+def expire_slots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return transitions.expire_slots(_t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of)[0]
