@@ -12,8 +12,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import admission, audit, files, migrate, reports, retention, settings, slots, stats, transitions, validate
+from .operators import (
+    admission,
+    audit,
+    files,
+    migrate,
+    replay,
+    reports,
+    retention,
+    settings,
+    slots,
+    stats,
+    transitions,
+    validate,
+)
 from .plans import intake, maintenance, startup
+from .streaming import rate_limits
+from .sources import export
 from .sources.tables import read_table, table_path, table_row_counts
 
 # Default reference time: the end of the current snapshot of the tables.
@@ -366,3 +381,44 @@ def delete_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expire_slots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return transitions.expire_slots(_t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of)[0]
+
+
+# ---- exports ---------------------------------------------------------------------------
+
+def export_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    lines = export.csv_lines(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "printers"))
+    if out_dir is not None:
+        export.write_csv_file(spark, lines, out_dir)
+    return lines
+
+
+def export_json(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    report = reports.print_queue_admin(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "printers"))
+    if out_path is not None:
+        export.write_json_lines(report, out_path)
+    return export.json_objects(report)
+
+
+# ---- logs and streams ----------------------------------------------------------------------
+
+def rate_limit_audit(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reads the request log as a stream (available-now trigger) and returns the clients over a limit."""
+    return rate_limits.rate_limit_audit_stream(spark, table_path(tables_dir, "request_log"), work_dir)
+
+
+def rate_limit_audit_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rate_limits.rate_limit_audit(spark, _t(spark, tables_dir, "request_log"))
+
+
+def live_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay.live_queue(
+        _cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"),
+        _t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "printers"),
+    )
+
+
+def overdue_alerts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return replay.overdue_alerts(
+        _cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"),
+        _t(spark, tables_dir, "printers"), as_of,
+    )
