@@ -247,13 +247,34 @@ def replay_slots(commands: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
+def replay_all(commands: DataFrame, bookings: DataFrame, cnc: DataFrame, slots: DataFrame,
+               printers: DataFrame) -> dict[str, DataFrame]:
+    """Final states and applied completions of one replay, each step computed once."""
+    p = replay_prints(commands, bookings, printers)
+    c = replay_cnc(commands, cnc)
+    s = replay_slots(commands, slots)
+    final = p["final"].select(*OUTPUT_COLUMNS).unionByName(c["final"].select(*OUTPUT_COLUMNS)).unionByName(
+        s.select(*OUTPUT_COLUMNS))
+    return {
+        "final": final,
+        "completions": p["completions"].unionByName(c["completions"]),
+        "printers": final_printers(commands, printers),
+    }
+
+
 def live_queue(commands: DataFrame, bookings: DataFrame, cnc: DataFrame, slots: DataFrame,
                printers: DataFrame) -> DataFrame:
     """Final state of every remaining print job, CNC job and slot after replaying all commands."""
-    p = replay_prints(commands, bookings, printers)["final"]
-    c = replay_cnc(commands, cnc)["final"]
-    s = replay_slots(commands, slots)
-    return p.select(*OUTPUT_COLUMNS).unionByName(c.select(*OUTPUT_COLUMNS)).unionByName(s.select(*OUTPUT_COLUMNS))
+    return replay_all(commands, bookings, cnc, slots, printers)["final"]
+
+
+def apply_final(table: DataFrame, final: DataFrame, kind: str) -> DataFrame:
+    """The table after a replay: deleted rows gone, replayed columns taken from ``final``."""
+    cols = [c for c in ("status", "printer_id", "reject_reason", "completed_at", "collected_at") if c in table.columns]
+    f = final.filter(F.col("kind") == kind).select(F.col("id").alias("_fid"), *[F.col(c).alias(f"_f_{c}") for c in cols])
+    j = table.join(f, table["id"] == f["_fid"])
+    return j.select(*[F.col(f"_f_{c}").cast(table.schema[c].dataType).alias(c) if c in cols else table[c]
+                      for c in table.columns])
 
 
 def final_printers(commands: DataFrame, printers: DataFrame) -> DataFrame:
@@ -269,6 +290,11 @@ def overdue_alerts(commands: DataFrame, bookings: DataFrame, cnc: DataFrame, pri
                    as_of: dt.datetime) -> DataFrame:
     """Applied completions not followed by an applied collection within 48 hours (due at or before as_of)."""
     comp = replay_prints(commands, bookings, printers)["completions"].unionByName(replay_cnc(commands, cnc)["completions"])
+    return alerts_from_completions(comp, as_of)
+
+
+def alerts_from_completions(comp: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Completions due (48 hours later) at or before ``as_of`` with no collection by then."""
     due = F.timestamp_add("HOUR", F.lit(48), F.col("completed_at"))
     late = comp.withColumn("due_at", due).filter(
         (F.col("due_at") <= F.lit(as_of).cast("timestamp_ntz"))

@@ -62,8 +62,9 @@ def _window_bounds(minutes_col: Column) -> tuple[Column, Column]:
     return start, F.timestamp_add("MICROSECOND", length, start)
 
 
-def _limits_df(spark: SparkSession) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(LIMITS, "limit_class string, minutes int, max_requests int"))
+def _limits_df(spark: SparkSession, limits=LIMITS) -> DataFrame:
+    # three rows: a fixed, bounded table
+    return F.broadcast(spark.createDataFrame(limits, "limit_class string, minutes int, max_requests int"))
 
 
 def over_limit(counts: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def over_limit(counts: DataFrame) -> DataFrame:
     )
 
 
-def rate_limit_audit(spark: SparkSession, log: DataFrame) -> DataFrame:
+def rate_limit_audit(spark: SparkSession, log: DataFrame, limits=LIMITS) -> DataFrame:
     """Batch form: clients, classes and windows with more requests than the limit."""
-    rows = classes(log.dropDuplicates()).join(_limits_df(spark), "limit_class")
+    rows = classes(log.dropDuplicates()).join(_limits_df(spark, limits), "limit_class")
     start, end = _window_bounds(F.col("minutes"))
     counts = rows.groupBy("client", "limit_class", start.alias("window_start"), end.alias("window_end"), "max_requests").agg(
         F.count(F.lit(1)).alias("request_count")
@@ -118,9 +119,9 @@ def start_rate_limit_stream(spark: SparkSession, source: str, sink: str, checkpo
     )
 
 
-def audit_from_buckets(spark: SparkSession, sink: str) -> DataFrame:
+def audit_from_buckets(spark: SparkSession, sink: str, limits=LIMITS) -> DataFrame:
     """Count the streamed distinct requests per class window and keep those over the limit."""
-    rows = spark.read.parquet(sink).drop("batch_id").distinct().join(_limits_df(spark), "limit_class")
+    rows = spark.read.parquet(sink).drop("batch_id").distinct().join(_limits_df(spark, limits), "limit_class")
     start, end = _window_bounds(F.col("minutes"))
     counts = rows.groupBy("client", "limit_class", start.alias("window_start"), end.alias("window_end"), "max_requests").agg(
         F.count(F.lit(1)).alias("request_count")
