@@ -30,6 +30,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from .asof import asof_lookup
 from .transitions import ACTIVE, clean_reason, command_log, team_matches
 
@@ -70,6 +71,7 @@ def _min_struct(cond: Column, *fields: str) -> Column:
 
 def replay_prints(commands: DataFrame, bookings: DataFrame, printers: DataFrame) -> dict[str, DataFrame]:
     """Final print jobs and their applied completions (with the collection that followed)."""
+    checkpoint_dir(commands.sparkSession)
     events = printer_events(commands, printers)
     jobs = bookings.select(
         F.col("id").alias("job"), F.col("status").alias("o_status"), F.col("printer_id").alias("o_printer"),

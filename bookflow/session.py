@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -24,7 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Iterative jobs cut their lineage there. A cluster must name a folder every
-    executor can reach, so no machine-local default is invented here.
+    executor can reach, so no default is invented for one; only a local-mode
+    session (one machine) gets a fresh temporary folder when none is set.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
@@ -33,6 +36,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir() or conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bookflow-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
     )

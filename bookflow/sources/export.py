@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import ISO_DATE_TIME, fmt
+from ..session import checkpoint_dir
 
 # Header of the print-job export, in column order.
 CSV_HEADER = (
@@ -41,6 +42,7 @@ def shortest_number(c: Column) -> Column:
 
 def number_in_order(df: DataFrame, order: list[Column], start: int = 1, col: str = "line_no") -> DataFrame:
     """Consecutive numbers (from ``start``) following ``order``, computed partition-parallel."""
+    checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     part = F.shiftright(F.col("_mono"), 33)
