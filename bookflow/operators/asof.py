@@ -35,48 +35,42 @@ def asof_lookup(
     ``direction='next'``: the right row with the smallest position strictly
     greater than the left position; ``'prev'``: the largest strictly smaller.
     Positions are longs; NULL left positions get NULL. Left rows are kept as
-    they are (one output row per left row); the lookup is solved once per
-    distinct (key, position).
+    they are (one output row per left row) and travel through the bucket
+    window themselves, so no join back to the left side is needed.
     """
     sign = 1 if direction == "next" else -1
-    lkeys = [F.col(k) for k in keys]
     bucket = F.floor(F.col("_p") / F.lit(bucket_width)).cast("long")
-    # the answer depends only on (key, position): solve it once per distinct pair
-    lpos = (
-        left.select(*lkeys, (F.col(left_pos).cast("long") * F.lit(sign)).alias("_p"))
-        .filter(F.col("_p").isNotNull()).distinct().withColumn("_b", bucket)
-    )
+    lcols = left.columns
+    lt = left.withColumn("_p", F.col(left_pos).cast("long") * F.lit(sign)).withColumn("_b", bucket)
     rt = right.select(
-        *lkeys, (F.col(right_pos).cast("long") * F.lit(sign)).alias("_p"),
+        *[F.col(k) for k in keys], (F.col(right_pos).cast("long") * F.lit(sign)).alias("_p"),
         F.struct(F.col(right_pos).cast("long").alias("pos"), *[F.col(c) for c in payload]).alias("_v"),
     ).filter(F.col("_p").isNotNull()).withColumn("_b", bucket)
-
-    # 1. nearest right row inside the same bucket (right rows sort first at equal positions)
     vtype = rt.schema["_v"].dataType
-    lside = lpos.select(*keys, "_b", "_p", F.lit(1).alias("_tag"), F.lit(None).cast(vtype).alias("_v"))
-    rside = rt.select(*keys, "_b", "_p", F.lit(0).alias("_tag"), "_v")
+    row_type = lt.select(F.struct(*lcols).alias("_row")).schema["_row"].dataType
+
+    # 1. left rows travel through one window per (key, bucket); right rows sort first at equal positions
+    lside = lt.select(*keys, "_b", "_p", F.lit(1).alias("_tag"), F.struct(*lcols).alias("_row"),
+                      F.lit(None).cast(vtype).alias("_v"))
+    rside = rt.select(*keys, "_b", "_p", F.lit(0).alias("_tag"), F.lit(None).cast(row_type).alias("_row"), "_v")
     w = Window.partitionBy(*keys, "_b").orderBy("_p", "_tag").rowsBetween(1, Window.unboundedFollowing)
-    inner = (
+    near = (
         lside.unionByName(rside)
         .withColumn("_near", F.first("_v", ignorenulls=True).over(w))
         .filter(F.col("_tag") == 1)
-        .select(*keys, "_b", "_p", "_near")
+        .select(*keys, "_b", "_row", "_near")
     )
 
     # 2. nearest right row of a later bucket, from one row per (key, bucket)
     firsts = rt.groupBy(*keys, "_b").agg(F.min_by("_v", "_p").alias("_bv"))
-    buckets = lpos.select(*keys, "_b").distinct().join(firsts, [*keys, "_b"], "full")
+    buckets = lt.filter(F.col("_p").isNotNull()).select(*keys, "_b").distinct().join(firsts, [*keys, "_b"], "full")
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
     later = buckets.withColumn("_later", F.first("_bv", ignorenulls=True).over(wb)).select(*keys, "_b", "_later")
 
-    akeys = [f"_ak{i}" for i in range(len(keys))]
-    answers = inner.join(later, [*keys, "_b"], "left").select(
-        *[F.col(k).alias(a) for k, a in zip(keys, akeys)],
-        (F.col("_p") * F.lit(sign)).alias("_lp"), F.coalesce(F.col("_near"), F.col("_later")).alias(out),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, akeys)]
-    cond.append(F.col(left_pos).cast("long") == F.col("_lp"))
-    return left.join(answers, cond, "left").drop(*akeys, "_lp")
+    # NULL positions fall in a NULL bucket and find nothing
+    joined = near.join(later, [near[k].eqNullSafe(later[k]) for k in keys] + [near["_b"] == later["_b"]], "left")
+    hit = F.when(F.col("_row")[left_pos].isNotNull(), F.coalesce(F.col("_near"), F.col("_later")))
+    return joined.select(*[F.col("_row")[c].alias(c) for c in lcols], hit.alias(out))
 
 
 def nearest_pos(c: Column | str) -> Column:
