@@ -104,7 +104,7 @@ def archive_search(
     rows = _with_printer(bookings.filter(F.col("status").isin(wanted)), printers)
     term = trim_py(search)
     if term:
-        pattern = F.lit(like_pattern_from_search(term))
+        pattern = like_pattern_from_search(term)
         hit = F.lit(False)
         for c in ["team", "course_stream", "timetable_stream", "project", "printer_label"]:
             hit = hit | F.coalesce(F.col(c).ilike(pattern), F.lit(False))
