@@ -9,6 +9,7 @@ on the driver; callers decide how to write or show the result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,9 @@ from .operators import (
     validate,
 )
 from .plans import intake, maintenance, startup
-from .streaming import rate_limits
+from .session import checkpoint_dir
+from .streaming import intake as stream_intake
+from .streaming import live, rate_limits
 from .sources import export
 from .sources.tables import read_table, table_path, table_row_counts
 
@@ -303,20 +306,52 @@ def append_accepted(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
     return p_new.select(*cols).unionByName(s_new.select(*cols)).unionByName(c_new.select(*cols))
 
 
-def print_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def print_intake_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return intake.print_intake(_t(spark, tables_dir, "print_requests"), _t(spark, tables_dir, "bookings"), as_of)["outcomes"]
 
 
-def cnc_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def cnc_intake_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return intake.cnc_intake(_t(spark, tables_dir, "cnc_requests"), _t(spark, tables_dir, "cnc_bookings"), as_of)["outcomes"]
 
 
-def slot_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def slot_intake_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return intake.slot_intake(
         spark, _t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of
     )["outcomes"]
 
 
+def _run_folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    return work_dir or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _intake_stream(spark: SparkSession, tables_dir: str, kind: str, req: str, table: str, as_of: dt.datetime,
+                   work_dir: str | None) -> DataFrame:
+    base = _run_folder(spark, work_dir, f"{kind}-intake")
+    stream_intake.start_intake_stream(
+        spark, kind, table_path(tables_dir, req), _t(spark, tables_dir, table), f"{base}/state",
+        f"{base}/checkpoint", as_of,
+    ).awaitTermination()
+    return stream_intake.outcomes(spark, f"{base}/state")
+
+
+def print_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 work_dir: str | None = None) -> DataFrame:
+    """Reads print submissions as a stream; accepted rows and refusals are committed per micro-batch."""
+    return _intake_stream(spark, tables_dir, "print", "print_requests", "bookings", as_of, work_dir)
+
+
+def cnc_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+               work_dir: str | None = None) -> DataFrame:
+    """Reads CNC submissions as a stream; accepted rows and refusals are committed per micro-batch."""
+    return _intake_stream(spark, tables_dir, "cnc", "cnc_requests", "cnc_bookings", as_of, work_dir)
+
+
+def slot_intake(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                work_dir: str | None = None) -> DataFrame:
+    """Reads slot requests as a stream; expiry, admission and appends are committed per micro-batch."""
+    return _intake_stream(spark, tables_dir, "slot", "slot_requests", "slot_bookings", as_of, work_dir)
+
+
 # ---- commands ----------------------------------------------------------------------------
 
 def _cmds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,15 +445,36 @@ def rate_limit_audit_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_limits.rate_limit_audit(spark, _t(spark, tables_dir, "request_log"))
 
 
-def live_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_queue_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.live_queue(
         _cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"),
         _t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "printers"),
     )
 
 
-def overdue_alerts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def overdue_alerts_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return replay.overdue_alerts(
         _cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"),
         _t(spark, tables_dir, "printers"), as_of,
     )
+
+
+def _command_stream(spark: SparkSession, tables_dir: str, as_of: dt.datetime, work_dir: str | None) -> str:
+    base = _run_folder(spark, work_dir, "commands")
+    initial = {n: _t(spark, tables_dir, n) for n in live.STATE_TABLES}
+    live.start_command_stream(
+        spark, table_path(tables_dir, "commands"), initial, f"{base}/state", f"{base}/checkpoint", as_of
+    ).awaitTermination()
+    return f"{base}/state"
+
+
+def live_queue(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reads commands as a stream and returns the state after the last committed micro-batch."""
+    root = _command_stream(spark, tables_dir, DEFAULT_AS_OF, work_dir)
+    return live.live_state(spark, root, {n: _t(spark, tables_dir, n) for n in live.STATE_TABLES})
+
+
+def overdue_alerts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   work_dir: str | None = None) -> DataFrame:
+    """Reads commands as a stream and returns every completion not collected within 48 hours."""
+    return live.alerts(spark, _command_stream(spark, tables_dir, as_of, work_dir), as_of)

@@ -44,8 +44,11 @@ def _update_collections(spark: SparkSession, comp: DataFrame, before: dict[str,
 
 def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                    initial: dict[str, DataFrame], as_of: dt.datetime) -> None:
-    """Replay one micro-batch of commands on the newest snapshot and commit the next one."""
-    if batch_id in state.committed_attempts(spark, root):
+    """Replay one micro-batch of commands on the newest snapshot and commit the next one.
+
+    Empty micro-batches (the stream runs one when the watermark moves) change nothing and write nothing.
+    """
+    if batch.isEmpty() or batch_id in state.committed_attempts(spark, root):
         return
     prev = state.latest(spark, root, before=batch_id)
     if prev is None:
@@ -61,14 +64,15 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     late = cmds.filter(F.col("seq") <= F.lit(max_seq)) if max_seq is not None else cmds.limit(0)
     result = replay.replay_all(cmds, tables["bookings"], tables["cnc_bookings"], tables["slot_bookings"],
                                tables["printers"])
+    final = result["final"].checkpoint(eager=True)
     new = {
-        "bookings": replay.apply_final(tables["bookings"], result["final"], "print"),
-        "cnc_bookings": replay.apply_final(tables["cnc_bookings"], result["final"], "cnc"),
-        "slot_bookings": replay.apply_final(tables["slot_bookings"], result["final"], "slot"),
+        "bookings": replay.apply_final(tables["bookings"], final, "print"),
+        "cnc_bookings": replay.apply_final(tables["cnc_bookings"], final, "cnc"),
+        "slot_bookings": replay.apply_final(tables["slot_bookings"], final, "slot"),
         "printers": result["printers"],
     }
-    new = {n: df.checkpoint(eager=True) for n, df in new.items()}
     comp = _update_collections(spark, completions, tables, new).unionByName(result["completions"])
+    comp = comp.checkpoint(eager=True)
     stats = cmds.agg(F.max("seq").alias("s"), F.max("ts").alias("t")).first()
     seqs = [x for x in (max_seq, stats.s) if x is not None]
     tss = [x for x in (max_ts, stats.t) if x is not None]
