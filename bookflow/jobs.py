@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import (
     admission,
@@ -31,7 +32,7 @@ from .plans import intake, maintenance, startup
 from .session import checkpoint_dir
 from .streaming import intake as stream_intake
 from .streaming import live, rate_limits
-from .sources import export
+from .sources import export, sinks
 from .sources.tables import read_table, table_path, table_row_counts
 
 # Default reference time: the end of the current snapshot of the tables.
@@ -118,11 +119,15 @@ def resource_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.resource_backlog(_t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "cnc_bookings"))
 
 
-def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.dashboard(
+def dashboard(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The statistics document; with ``out_path`` it is also written there as one JSON object."""
+    doc = stats.dashboard(
         _t(spark, tables_dir, "printers"), _t(spark, tables_dir, "bookings"),
         _t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "cnc_bookings"),
     )
+    if out_path is not None:
+        sinks.write_text_lines(stats.dashboard_json(doc), out_path)
+    return doc
 
 
 def printer_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,33 +168,59 @@ def _booking_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     )
 
 
-def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b, s, c = (spark.read.parquet(table_path(tables_dir, n)) for n in ("bookings", "slot_bookings", "cnc_bookings"))
-    return migrate.schema_report(spark, {"bookings": b, "slot_bookings": s, "cnc_bookings": c})
+def _write(out_dir: str | None, tables: dict[str, DataFrame]) -> None:
+    """Write changed tables as new snapshots when an output folder is given."""
+    if out_dir is not None:
+        sinks.write_tables(tables, out_dir)
+
+
+_BOOKING_NAMES = ("bookings", "slot_bookings", "cnc_bookings")
+
 
+def conform_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    raw = {n: spark.read.parquet(table_path(tables_dir, n)) for n in _BOOKING_NAMES}
+    _write(out_dir, {n: migrate.conform(df, n) for n, df in raw.items()})
+    return migrate.schema_report(spark, raw)
 
-def backfill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return migrate.backfill_report(*_booking_tables(spark, tables_dir))
 
+def backfill_defaults(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    tables = _booking_tables(spark, tables_dir)
+    _write(out_dir, {n: migrate.fill_defaults(df, n) for n, df in zip(_BOOKING_NAMES, tables)})
+    return migrate.backfill_report(*tables)
 
-def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return migrate.status_report(*_booking_tables(spark, tables_dir))
 
+def normalize_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    tables = _booking_tables(spark, tables_dir)
+    _write(out_dir, {n: migrate.normalize_status(df, n) for n, df in zip(_BOOKING_NAMES, tables)})
+    return migrate.status_report(*tables)
 
-def backfill_completed_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return migrate.completed_at_report(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"))
 
+def backfill_completed_at(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    b, c = _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings")
+    _write(out_dir, {
+        n: migrate.fill_completed_at(migrate.normalize_status(df, n))
+        for n, df in (("bookings", b), ("cnc_bookings", c))
+    })
+    return migrate.completed_at_report(b, c)
 
-def drop_personal_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return migrate.drop_personal_columns(_t(spark, tables_dir, "bookings"))
 
+def drop_personal_columns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = migrate.drop_personal_columns(_t(spark, tables_dir, "bookings"))
+    _write(out_dir, {"bookings": out})
+    return out
 
-def dedupe_team_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return migrate.dedupe_team_slots(_t(spark, tables_dir, "slot_bookings"))
 
+def dedupe_team_slots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = migrate.dedupe_team_slots(_t(spark, tables_dir, "slot_bookings"))
+    _write(out_dir, {"slot_bookings": out})
+    return out
 
-def migrate_legacy_cnc(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    rows = migrate.legacy_cnc_rows(_t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "cnc_bookings"), as_of)
+
+def migrate_legacy_cnc(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    cnc = _t(spark, tables_dir, "cnc_bookings")
+    rows = migrate.legacy_cnc_rows(_t(spark, tables_dir, "slot_bookings"), cnc, as_of)
+    _write(out_dir, {"cnc_bookings": migrate.append_legacy_cnc(cnc, rows)})
     return rows.select(*migrate.LEGACY_CNC_COLUMNS)
 
 
@@ -205,12 +236,17 @@ def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_printers(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return settings.load_printers(spark, _t(spark, tables_dir, "printers"), **params)
+def load_printers(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    out = settings.load_printers(spark, _t(spark, tables_dir, "printers"), **params)
+    _write(out_dir, {"printers": out})
+    return out
 
 
-def upsert_settings(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return settings.upsert_settings(spark, _t(spark, tables_dir, "setting_changes"), as_of)
+def upsert_settings(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    out = settings.upsert_settings(spark, _t(spark, tables_dir, "setting_changes"), as_of)
+    _write(out_dir, {"app_settings": out})
+    return out
 
 
 def load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,8 +267,14 @@ def screen_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_attachments(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                      provider: str = "local", prefix: str = files.DEFAULT_S3_PREFIX) -> DataFrame:
-    return files.store_attachments(*_request_tables(spark, tables_dir), as_of, provider=provider, prefix=prefix)
+                      provider: str = "local", prefix: str = files.DEFAULT_S3_PREFIX,
+                      out_dir: str | None = None) -> DataFrame:
+    """Storage keys for accepted uploads; with ``out_dir`` the bodies are written under their keys."""
+    reqs = _request_tables(spark, tables_dir)
+    stored = files.store_attachments(*reqs, as_of, provider=provider, prefix=prefix)
+    if out_dir is not None:
+        files.write_file_bodies(files.file_bodies(*reqs, stored, as_of), out_dir)
+    return stored
 
 
 def scan_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,10 +291,13 @@ def retention_candidates(spark: SparkSession, tables_dir: str, as_of: dt.datetim
 
 
 def release_attachments(spark: SparkSession, tables_dir: str, policy: str = "retention",
-                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return retention.release_attachments(
-        *_booking_tables(spark, tables_dir), _t(spark, tables_dir, "release_results"), policy=policy, as_of=as_of
+                        as_of: dt.datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    tables = _booking_tables(spark, tables_dir)
+    outcomes = retention.release_attachments(
+        *tables, _t(spark, tables_dir, "release_results"), policy=policy, as_of=as_of
     )
+    _write(out_dir, {n: retention.clear_files(df, n, outcomes, policy) for n, df in zip(_BOOKING_NAMES, tables)})
+    return outcomes
 
 
 def referenced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,12 +341,14 @@ def admit_slots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAU
 
 
 def append_accepted(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                    provider: str = "local") -> DataFrame:
+                    provider: str = "local", out_dir: str | None = None) -> DataFrame:
     pr, sr, cr = _request_tables(spark, tables_dir)
     b, s, c = _booking_tables(spark, tables_dir)
     p_new = admission.new_print_rows(pr, validate.print_request_errors(pr), b, as_of, provider)
     c_new = admission.new_cnc_rows(cr, validate.cnc_request_errors(cr), c, as_of, provider)
     s_new = admission.new_slot_rows(admission.admit_slot_requests(spark, sr, s, as_of), s, as_of, provider)
+    _write(out_dir, {"bookings": intake.append_rows(b, p_new), "slot_bookings": intake.append_rows(s, s_new),
+                     "cnc_bookings": intake.append_rows(c, c_new)})
     cols = admission.APPENDED_COLUMNS
     return p_new.select(*cols).unionByName(s_new.select(*cols)).unionByName(c_new.select(*cols))
 
@@ -358,64 +405,113 @@ def _cmds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "commands")
 
 
-def assign_printers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.assign_printers(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"),
-                                       _t(spark, tables_dir, "printers"))[0]
+def _apply(out_dir: str | None, table_name: str, result: tuple[DataFrame, DataFrame],
+           release_cols: tuple[str, ...] | None = None) -> DataFrame:
+    """Outcomes of a command job; with ``out_dir`` also the new table and the files to release."""
+    outcomes, new_table = result
+    if out_dir is not None:
+        tables = {table_name: new_table}
+        if release_cols is not None:
+            tables[f"{table_name}_release"] = outcomes.filter(F.col(release_cols[0]).isNotNull()).select(
+                "seq", "id", *release_cols)
+        sinks.write_tables(tables, out_dir)
+    return outcomes
+
+
+def assign_printers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "bookings", transitions.assign_printers(
+        _cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "printers")))
+
+
+def start_prints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "bookings", transitions.start_prints(
+        _cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "printers")))
+
+
+_RELEASE = ("release_path", "release_provider")
 
 
-def start_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.start_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"),
-                                    _t(spark, tables_dir, "printers"))[0]
+def complete_prints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "bookings",
+                  transitions.complete_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings")), _RELEASE)
 
 
-def complete_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.complete_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+def reject_prints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "bookings",
+                  transitions.reject_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings")), _RELEASE)
 
 
-def reject_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.reject_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+def collect_prints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "bookings",
+                  transitions.collect_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings")))
 
 
-def collect_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.collect_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+def cancel_prints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "bookings",
+                  transitions.cancel_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings")), _RELEASE)
 
 
-def cancel_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.cancel_prints(_cmds(spark, tables_dir), _t(spark, tables_dir, "bookings"))[0]
+def set_printer_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = transitions.set_printer_status(_cmds(spark, tables_dir), _t(spark, tables_dir, "printers"),
+                                         _t(spark, tables_dir, "bookings"))
+    if out_dir is not None:
+        sinks.write_tables({
+            "printers": out["printers"], "bookings": out["bookings"],
+            "bookings_release": out["outcomes"].filter(F.col("release_path").isNotNull()),
+        }, out_dir)
+    return out["outcomes"]
+
 
+def _cnc_release(outcomes: DataFrame) -> DataFrame:
+    return outcomes.select("seq", "id", F.inline("files")).select(
+        "seq", "id", F.col("path").alias("release_path"), F.col("provider").alias("release_provider"))
 
-def set_printer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.set_printer_status(_cmds(spark, tables_dir), _t(spark, tables_dir, "printers"),
-                                          _t(spark, tables_dir, "bookings"))["outcomes"]
 
+def _apply_cnc(out_dir: str | None, result: tuple[DataFrame, DataFrame], releases: bool) -> DataFrame:
+    outcomes, new_table = result
+    if out_dir is not None:
+        tables = {"cnc_bookings": new_table}
+        if releases:
+            tables["cnc_bookings_release"] = _cnc_release(outcomes)
+        sinks.write_tables(tables, out_dir)
+    return outcomes
 
-def complete_cnc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.complete_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings"))[0]
 
+def complete_cnc(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply_cnc(out_dir, transitions.complete_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings")), True)
 
-def reject_cnc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.reject_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings"))[0]
 
+def reject_cnc(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply_cnc(out_dir, transitions.reject_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings")), True)
 
-def collect_cnc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.collect_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings"))[0]
 
+def collect_cnc(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply_cnc(out_dir, transitions.collect_cnc(_cmds(spark, tables_dir), _t(spark, tables_dir, "cnc_bookings")), False)
 
-def complete_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.complete_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"))[0]
 
+def complete_slots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "slot_bookings",
+                  transitions.complete_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings")), _RELEASE)
 
-def cancel_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.cancel_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"))[0]
 
+def cancel_slots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "slot_bookings",
+                  transitions.cancel_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings")), _RELEASE)
 
-def delete_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transitions.delete_slots(_cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"),
-                                    _t(spark, tables_dir, "release_results"))[0]
 
+def delete_slots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _apply(out_dir, "slot_bookings", transitions.delete_slots(
+        _cmds(spark, tables_dir), _t(spark, tables_dir, "slot_bookings"), _t(spark, tables_dir, "release_results")))
 
-def expire_slots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return transitions.expire_slots(_t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of)[0]
+
+def expire_slots(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 out_dir: str | None = None) -> DataFrame:
+    expired, new_table = transitions.expire_slots(
+        _t(spark, tables_dir, "slot_requests"), _t(spark, tables_dir, "slot_bookings"), as_of)
+    if out_dir is not None:
+        sinks.write_tables({"slot_bookings": new_table,
+                            "slot_bookings_release": expired.filter(F.col("release_path").isNotNull())}, out_dir)
+    return expired
 
 
 # ---- exports ---------------------------------------------------------------------------

@@ -25,3 +25,9 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     """JSON lines with every column present; NULL values written as null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def write_text_lines(df: DataFrame, path: str) -> str:
+    """Write a one-column DataFrame of strings as text lines."""
+    df.write.mode("errorifexists").text(path)
+    return path
