@@ -87,6 +87,23 @@ def week_schedule(slots: DataFrame) -> DataFrame:
     )
 
 
+def week_schedule_document(slots: DataFrame) -> DataFrame:
+    """The schedule as one nested row per machine and week: Monday, Friday and a map day -> cells.
+
+    Each group holds at most the 32 cells of one week, so gathering it with
+    ``collect_list`` is bounded regardless of how many bookings exist.
+    """
+    cells = week_schedule(slots).withColumn("week_start", week_monday("slot_date")).withColumn(
+        "time_str", minute_hhmm("slot_minute")
+    )
+    per_day = cells.groupBy("resource_type", "week_start", "slot_date").agg(
+        F.array_sort(F.collect_list(F.struct("slot_minute", "time_str", "booked", "booking_id", "label"))).alias("cells")
+    )
+    return per_day.groupBy("resource_type", "week_start").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.date_format("slot_date", "yyyy-MM-dd"), "cells"))).alias("days")
+    ).select("resource_type", "week_start", F.date_add("week_start", 4).alias("week_end"), "days")
+
+
 def slot_availability(slots: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each grid cell as 'booked', 'past' (ended at or before ``as_of``) or 'available'."""
     sched = week_schedule(slots)

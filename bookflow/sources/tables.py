@@ -190,3 +190,39 @@ def table_row_counts(spark: SparkSession, tables_dir: str, names: list[str]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Read one workshop table from a live database over JDBC into its declared schema.
+
+    The database stores the slot start as a time of day (``slot_time``); it is
+    turned into ``slot_minute``. Database timestamps become wall-clock
+    (``timestamp_ntz``) values. With ``num_partitions`` the read is split on
+    ``id`` ranges. The resulting columns are checked like a Parquet read.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if num_partitions:
+        bounds = (
+            spark.read.format("jdbc").option("url", url)
+            .option("query", f"SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}")
+            .options(**(properties or {})).load().first()
+        )
+        reader = (reader.option("partitionColumn", "id").option("lowerBound", bounds.lo or 0)
+                  .option("upperBound", (bounds.hi or 0) + 1).option("numPartitions", num_partitions))
+    df = reader.load()
+    if "slot_time" in df.columns and "slot_minute" not in df.columns:
+        t = F.col("slot_time").cast("string")
+        df = df.withColumn(
+            "slot_minute", (F.substring(t, 1, 2).cast("int") * 60 + F.substring(t, 4, 2).cast("int"))
+        ).drop("slot_time")
+    declared = SCHEMAS[name]
+    cols = []
+    for f in declared.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    out = df.select(*cols)
+    check_schema(out.schema, declared, name, OPTIONAL_COLUMNS.get(name, set()))
+    return out

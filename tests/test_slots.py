@@ -71,3 +71,30 @@ def test_slot_under_way_is_not_past(spark):
     under_way = slots.slots_in_hours(reqs, dt.datetime(2024, 1, 8, 15, 14)).collect()[0]
     ended = slots.slots_in_hours(reqs, dt.datetime(2024, 1, 8, 15, 15)).collect()[0]
     assert under_way.not_past and not ended.not_past
+
+
+def test_week_document_groups_cells(spark):
+    df = _slot_table(spark, [(1, "laser_cutter", dt.date(2024, 1, 8), 900, "1A", "Team", "booked"),
+                             (2, "laser_cutter", dt.date(2024, 1, 8), 900, "1B", "Other", "booked")])
+    docs = {r.resource_type: r for r in slots.week_schedule_document(df).collect()}
+    laser = docs["laser_cutter"]
+    assert laser.week_start == dt.date(2024, 1, 8) and laser.week_end == dt.date(2024, 1, 12)
+    assert sorted(laser.days) == ["2024-01-08", "2024-01-10", "2024-01-11", "2024-01-12"]
+    monday = laser.days["2024-01-08"]
+    assert [c.time_str for c in monday][:2] == ["15:00", "15:15"] and len(monday) == 8
+    assert monday[0].booked and monday[0].booking_id == 1 and monday[0].label == "1A — Team"
+    assert sum(len(v) for v in docs["wind_tunnel"].days.values()) == 32
+
+
+def test_scan_real_upload_folder(spark, scratch):
+    import os
+
+    from bookflow.operators import files
+
+    root = os.path.join(scratch, "uploads")
+    os.makedirs(os.path.join(root, "tmp"))
+    for name, body in [("a.stl", b"solid"), ("b.step", b"ISO"), ("tmp/0123456789abcdef0123456789abcdef", b"x")]:
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    got = {(r.area, r.file_path): r.size for r in files.scan_attachment_folder(spark, root).collect()}
+    assert got == {("root", "a.stl"): 5, ("root", "b.step"): 3, ("tmp", "0123456789abcdef0123456789abcdef"): 1}
