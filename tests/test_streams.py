@@ -115,3 +115,27 @@ def test_intake_stream_restart(spark, scratch, small, kind, req, table):
     assert rows_of_spark(got) == rows_of_spark(want)
     accepted = got.filter(F.col("error").isNull()).count()
     assert intake.appended_table(spark, kind, root, base).count() == base.count() + accepted
+
+
+def test_command_copies_across_batches_apply_once(spark, scratch, small):
+    tables = {n: read_table(spark, small, n) for n in live.STATE_TABLES}
+    cmds = read_table(spark, small, "commands")
+    as_of = dt.datetime(2025, 7, 7)
+    ordered = sorted(r.seq for r in cmds.select("seq").distinct().collect())
+    cut = ordered[len(ordered) // 2]
+    first = cmds.filter(F.col("seq") < cut)
+    # the second delivery repeats the last 20 commands of the first one
+    repeat = first.filter(F.col("seq") >= ordered[len(ordered) // 2 - 20])
+    second = cmds.filter(F.col("seq") >= cut).unionByName(repeat)
+    stage = os.path.join(scratch, "stage")
+    paths = []
+    for i, part in enumerate((first, second)):
+        d = os.path.join(stage, f"p{i}")
+        part.coalesce(1).write.parquet(d)
+        paths.append([os.path.join(d, f) for f in os.listdir(d) if f.endswith(".parquet")][0])
+    src, root, ckpt = (os.path.join(scratch, x) for x in ("src", "state", "ckpt"))
+    _feed(paths, src)
+    live.start_command_stream(spark, src, tables, root, ckpt, as_of, max_files_per_trigger=1).awaitTermination()
+    want = rows_of_spark(replay.live_queue(cmds, tables["bookings"], tables["cnc_bookings"], tables["slot_bookings"],
+                                           tables["printers"]))
+    assert rows_of_spark(live.live_state(spark, root, tables)) == want
