@@ -144,3 +144,11 @@ def test_store_keys_are_distinct_and_shaped(spark):
     assert len(uuid_part) == 36 and uuid_part[14] == "4" and uuid_part[19] in "89ab"
     assert all(r.file_mime == "application/octet-stream" for r in rows)
     assert all(r.file_original_name.startswith("part ") for r in rows)
+
+
+def test_countdown_text(spark):
+    from bookflow.operators.reports import countdown_text
+
+    df = spark.createDataFrame([(0,), (-5,), (90_061_000,), (59_999,), (172_800_000,)], "left long")
+    got = [r.t for r in df.select(countdown_text(F.col("left")).alias("t")).collect()]
+    assert got == ["Overdue", "Overdue", "1d 1h 1m", "0d 0h 0m", "2d 0h 0m"]
