@@ -23,6 +23,7 @@ ISO_DATE = "yyyy-MM-dd"
 ISO_DATE_TIME = "yyyy-MM-dd HH:mm:ss"
 
 HOURS_48_MS = 172_800_000
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def fmt(c: Column | str, pattern: str) -> Column:
@@ -31,7 +32,7 @@ def fmt(c: Column | str, pattern: str) -> Column:
 
 def epoch_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock value, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), col_(c))
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), col_(c))
 
 
 def epoch_millis(c: Column | str) -> Column:
@@ -40,10 +41,14 @@ def epoch_millis(c: Column | str) -> Column:
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A literal wall-clock timestamp."""
+    """A literal wall-clock timestamp.
+
+    Built from its text, so neither the Python process zone nor the session
+    zone can shift it.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
 def as_datetime(value: dt.datetime | str) -> dt.datetime:

@@ -30,6 +30,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import ntz
 from ..session import checkpoint_dir
 from .asof import asof_lookup
 from .transitions import ACTIVE, clean_reason, command_log, team_matches
@@ -299,7 +300,7 @@ def alerts_from_completions(comp: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Completions due (48 hours later) at or before ``as_of`` with no collection by then."""
     due = F.timestamp_add("HOUR", F.lit(48), F.col("completed_at"))
     late = comp.withColumn("due_at", due).filter(
-        (F.col("due_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        (F.col("due_at") <= ntz(as_of))
         & (F.col("collected_ts").isNull() | (F.col("collected_ts") > F.col("due_at")))
     )
     return late.select("kind", "id", "completed_at", "due_at", "seq")

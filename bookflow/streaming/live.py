@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import ntz
 from ..operators import replay, reports
 from ..session import checkpoint_dir
 from ..sources.tables import COMMANDS
@@ -80,7 +81,7 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
                                  "max_seq bigint, max_ts timestamp_ntz")
     alerts = replay.alerts_from_completions(comp, as_of)
     horizon = (max(tss) - ALERT_LATENESS) if tss else None
-    final_alerts = alerts.filter(F.col("due_at") <= F.lit(horizon).cast("timestamp_ntz")) if horizon else alerts.limit(0)
+    final_alerts = alerts.filter(F.col("due_at") <= ntz(horizon)) if horizon else alerts.limit(0)
     state.write_snapshot(spark, root, batch_id, {
         **new, "completions": comp, "meta": meta,
         "out_of_order": late.withColumn("batch_id", F.lit(batch_id)),
