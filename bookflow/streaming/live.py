@@ -49,7 +49,10 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
 
     Empty micro-batches (the stream runs one when the watermark moves) change nothing and write nothing.
     """
-    if batch.isEmpty() or batch_id in state.committed_attempts(spark, root):
+    if batch_id in state.committed_attempts(spark, root):
+        return
+    cmds = batch.select(*COMMANDS.fieldNames()).checkpoint(eager=True)
+    if cmds.isEmpty():
         return
     prev = state.latest(spark, root, before=batch_id)
     if prev is None:
@@ -61,7 +64,6 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
         completions = state.read_snapshot(spark, prev, "completions")
         meta = state.read_snapshot(spark, prev, "meta").first()
         max_seq, max_ts = meta.max_seq, meta.max_ts
-    cmds = batch.select(*COMMANDS.fieldNames()).checkpoint(eager=True)
     late = cmds.filter(F.col("seq") <= F.lit(max_seq)) if max_seq is not None else cmds.limit(0)
     result = replay.replay_all(cmds, tables["bookings"], tables["cnc_bookings"], tables["slot_bookings"],
                                tables["printers"])
