@@ -139,3 +139,23 @@ def test_command_copies_across_batches_apply_once(spark, scratch, small):
     want = rows_of_spark(replay.live_queue(cmds, tables["bookings"], tables["cnc_bookings"], tables["slot_bookings"],
                                            tables["printers"]))
     assert rows_of_spark(live.live_state(spark, root, tables)) == want
+
+
+def test_out_of_order_commands_are_reported(spark, scratch, small):
+    tables = {n: read_table(spark, small, n) for n in live.STATE_TABLES}
+    cmds = read_table(spark, small, "commands").dropDuplicates(["seq"])
+    ordered = sorted(r.seq for r in cmds.select("seq").collect())
+    cut = ordered[len(ordered) // 2]
+    early, late = cmds.filter(F.col("seq") < cut), cmds.filter(F.col("seq") >= cut)
+    stage = os.path.join(scratch, "stage")
+    paths = []
+    for i, part in enumerate((late, early)):
+        d = os.path.join(stage, f"p{i}")
+        part.coalesce(1).write.parquet(d)
+        paths.append([os.path.join(d, f) for f in os.listdir(d) if f.endswith(".parquet")][0])
+    src, root, ckpt = (os.path.join(scratch, x) for x in ("src", "state", "ckpt"))
+    _feed(paths, src)
+    live.start_command_stream(spark, src, tables, root, ckpt, dt.datetime(2025, 7, 7),
+                              max_files_per_trigger=1).awaitTermination()
+    reported = {r.seq for r in live.out_of_order(spark, root).collect()}
+    assert reported == {r.seq for r in early.collect()}
