@@ -44,13 +44,17 @@ def audit_constraints(printers: DataFrame, bookings: DataFrame, slots: DataFrame
     tables = {"printers": printers, "bookings": bookings, "slot_bookings": slots, "cnc_bookings": cnc}
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        parts.append(_rows(df.filter(F.col("id").isNull()), name, "primary_key"))
+        # one pass per table for the row-local rules: a NULL id, and each NULL required column
+        checks = [F.when(F.col("id").isNull(), F.struct(F.lit("primary_key").alias("rule"),
+                                                          F.lit(None).cast("string").alias("detail")))]
+        checks += [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("detail")))
+                   for c in NOT_NULL[name]]
+        local = df.select("id", F.explode(F.array_compact(F.array(*checks))).alias("_c"))
+        parts.append(local.select(
+            F.lit(name).alias("table_name"), F.col("_c.rule").alias("rule"), F.col("_c.detail").alias("detail"),
+            F.col("id").cast("long").alias("id"),
+        ))
         parts.append(_shared(df, ["id"], name, "primary_key"))
-        nn = df.select(
-            "id",
-            F.explode(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in NOT_NULL[name]])).alias("_col"),
-        ).filter(F.col("_col").isNotNull())
-        parts.append(_rows(nn, name, "not_null", F.col("_col")))
     parts.append(_shared(printers, ["label"], "printers", "unique_label"))
     known = printers.select(F.col("id").alias("_pid"))
     orphans = bookings.filter(F.col("printer_id").isNotNull()).join(

@@ -105,40 +105,68 @@ def resource_backlog(slots: DataFrame, cnc: DataFrame) -> DataFrame:
 def dashboard(printers: DataFrame, bookings: DataFrame, slots: DataFrame, cnc: DataFrame) -> DataFrame:
     """The staff statistics document as one row.
 
-    The three lists are bounded by the number of distinct printers, course
-    streams and materials (dimension-sized), and are gathered with a sorted
-    ``collect_list`` of structs after the group counts are computed.
+    All print-job counts come from a single scan: one aggregation over the
+    grouping sets (printer), (course stream), (material) and () with
+    conditional counts, combined map-side before the shuffle. The lists are
+    bounded by the number of printers, course streams and materials and are
+    gathered, sorted, with ``collect_list`` of structs; the printer list
+    follows the (dimension-sized) printer table in id order.
     """
-    totals = status_totals(bookings)
-
-    def as_list(df: DataFrame, fields: list[str], order: list[str], name: str) -> DataFrame:
-        keyed = df.select(F.struct(*[F.col(c) for c in order]).alias("k"), F.struct(*fields).alias("v"))
-        return keyed.agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("k", "v"))), lambda x: x["v"]).alias(name)
-        )
-
-    ps = printer_stats(printers, bookings)
-    ps_list = as_list(ps, ["label", "status", "queued", "completed", "total_bookings"], ["printer_id"], "printer_stats")
-    streams = bookings.groupBy(F.col("course_stream").alias("stream")).agg(F.count(F.lit(1)).alias("count"))
-    materials = bookings.groupBy("material").agg(F.count(F.lit(1)).alias("count"))
+    s = F.col("status")
+    sets = bookings.groupingSets(
+        [["printer_id"], ["course_stream"], ["material"], []], "printer_id", "course_stream", "material"
+    ).agg(
+        F.grouping_id().alias("_g"),
+        F.count(F.lit(1)).alias("total"),
+        _count_if(s == "queued").alias("queued_n"),
+        _count_if(s == "printing").alias("printing_n"),
+        _count_if(s.isin(ACTIVE)).alias("active_n"),
+        _count_if(s == "completed").alias("completed_n"),
+        _count_if(s == "rejected").alias("rejected_n"),
+    )
+    # grouping_id bits follow (printer_id, course_stream, material): 0b011 = by printer, 0b101 = by course,
+    # 0b110 = by material, 0b111 = grand total. The grouped rows are consumed by one aggregation, so
+    # bookings is scanned once.
+    g = F.col("_g")
 
-    def ordered_counts(df: DataFrame, key: str, name: str) -> DataFrame:
+    def ordered(cond, key: str, alias: str) -> F.Column:
         # count descending, then key ascending with NULL last
-        k = F.struct(
-            (-F.col("count")).alias("neg"), F.col(key).isNull().alias("knull"), F.col(key).alias("key")
+        entry = F.struct(
+            F.struct((-F.col("total")).alias("neg"), F.col(key).isNull().alias("knull"), F.col(key).alias("key")).alias("k"),
+            F.struct(F.col(key).alias(alias), F.col("total").alias("count")).alias("v"),
         )
-        return df.select(k.alias("k"), F.struct(key, "count").alias("v")).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("k", "v"))), lambda x: x["v"]).alias(name)
+        return F.transform(F.array_sort(F.collect_list(F.when(cond, entry))), lambda x: x["v"])
+
+    counts = F.struct(F.col("active_n").alias("queued"), F.col("completed_n").alias("completed"),
+                      F.col("total").alias("total_bookings"))
+    doc = sets.agg(
+        F.max(F.when(g == 7, F.col("total"))).alias("total_bookings"),
+        F.max(F.when(g == 7, F.col("queued_n"))).alias("queued_bookings"),
+        F.max(F.when(g == 7, F.col("printing_n"))).alias("printing_bookings"),
+        F.max(F.when(g == 7, F.col("completed_n"))).alias("completed_bookings"),
+        F.max(F.when(g == 7, F.col("rejected_n"))).alias("rejected_bookings"),
+        F.map_from_entries(F.collect_list(
+            F.when((g == 3) & F.col("printer_id").isNotNull(), F.struct("printer_id", counts)))).alias("_per_printer"),
+        ordered(g == 5, "course_stream", "stream").alias("stream_stats"),
+        ordered(g == 6, "material", "material").alias("material_stats"),
+    )
+    fleet = printers.agg(F.array_sort(F.collect_list(F.struct("id", "label", "status"))).alias("_fleet"))
+
+    def printer_entry(p):
+        c = F.col("_per_printer")[p["id"]]
+        return F.struct(
+            p["label"].alias("label"), p["status"].alias("status"),
+            F.coalesce(c["queued"], F.lit(0)).cast("long").alias("queued"),
+            F.coalesce(c["completed"], F.lit(0)).cast("long").alias("completed"),
+            F.coalesce(c["total_bookings"], F.lit(0)).cast("long").alias("total_bookings"),
         )
 
-    out = (
-        totals.crossJoin(ps_list)
-        .crossJoin(ordered_counts(streams, "stream", "stream_stats"))
-        .crossJoin(ordered_counts(materials, "material", "material_stats"))
-        .crossJoin(resource_backlog(slots, cnc))
+    out = doc.crossJoin(fleet).crossJoin(resource_backlog(slots, cnc)).withColumn(
+        "printer_stats", F.transform("_fleet", printer_entry)
     )
     return out.select(
-        "total_bookings", "queued_bookings", "printing_bookings", "completed_bookings", "rejected_bookings",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+          ("total_bookings", "queued_bookings", "printing_bookings", "completed_bookings", "rejected_bookings")],
         "printer_stats", "stream_stats", "material_stats",
         "laser_booked_count", "wind_booked_count", "cnc_booked_count",
     )
