@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import migrate
 from ..sources.sinks import write_tables
-from ..sources.tables import read_table
+from ..sources.tables import table_path
 
 
 def startup_migration(
@@ -20,7 +20,12 @@ def startup_migration(
     the counts are taken from what was written. Running the job on its own
     output writes identical rows and adds none.
     """
-    before = {n: read_table(spark, tables_dir, n) for n in ("bookings", "slot_bookings", "cnc_bookings")}
+    # raw dumps may come from older schemas: read what is there (merging file schemas) and let
+    # the conform step add missing columns with their defaults
+    before = {
+        n: spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, n))
+        for n in ("bookings", "slot_bookings", "cnc_bookings")
+    }
     after = migrate.migrate_tables(before["bookings"], before["slot_bookings"], before["cnc_bookings"], as_of)
     if out_dir is not None:
         write_tables(after, out_dir)

@@ -101,3 +101,28 @@ def test_strict_read_refuses_type_change(spark, scratch):
     spark.createDataFrame([(1, "a", "b", "c", "d")], "id string, name string, label string, spec string, status string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "printers")
+
+
+def test_startup_migration_conforms_old_dumps(spark, scratch):
+    old = os.path.join(scratch, "old")
+    # an old-shaped dump: no provider, status or legacy columns (made up for the test)
+    spark.createDataFrame([(1, None, "Design", "1A", "Team", "Wing", "PLA", 1.0, "Aero", None)],
+                          "id long, printer_id long, course_stream string, timetable_stream string, team string, "
+                          "project string, material string, duration double, stream string, created_at timestamp_ntz"
+                          ).write.parquet(os.path.join(old, "bookings.parquet"))
+    spark.createDataFrame([(5, "cnc", dt.date(2024, 1, 8), 900, "", "1A", "T", None)],
+                          "id long, resource_type string, slot_date date, slot_minute int, course_stream string, "
+                          "timetable_stream string, team string, created_at timestamp_ntz"
+                          ).write.parquet(os.path.join(old, "slot_bookings.parquet"))
+    spark.createDataFrame([(9, "C", "1A", "T", "P")],
+                          "id long, course_stream string, timetable_stream string, team string, project string"
+                          ).write.parquet(os.path.join(old, "cnc_bookings.parquet"))
+    out = os.path.join(scratch, "new")
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in
+              jobs.startup_migration(spark, old, AS_OF, out_dir=out).collect()}
+    assert counts == {"bookings": (1, 1), "slot_bookings": (1, 1), "cnc_bookings": (1, 2)}
+    b = spark.read.parquet(os.path.join(out, "bookings.parquet")).first()
+    assert (b.storage_provider, b.status) == ("local", "queued")
+    c = {r.id: r for r in spark.read.parquet(os.path.join(out, "cnc_bookings.parquet")).collect()}
+    assert c[9].is_legacy is False and c[10].source_slot_booking_id == 5 and c[10].status == "queued"
+    assert c[10].course_stream == "Morphing Wing" and c[10].created_at == AS_OF
