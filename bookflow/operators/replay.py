@@ -40,7 +40,6 @@ CNC_ACTIONS = ["complete", "reject", "collect"]
 SLOT_ACTIONS = ["complete", "cancel", "admin_cancel", "delete"]
 BEFORE_ALL = -1
 AFTER_ALL = 1 << 62
-HOURS_48 = dt.timedelta(hours=48)
 
 OUTPUT_COLUMNS = ["kind", "id", "status", "printer_id", "reject_reason", "completed_at", "collected_at"]
 

@@ -170,10 +170,6 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
-def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
-
-
 def table_row_counts(spark: SparkSession, tables_dir: str, names: list[str]) -> DataFrame:
     """One row per table: its name and row count, each read strictly.
 
