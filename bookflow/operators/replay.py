@@ -79,7 +79,8 @@ def replay_prints(commands: DataFrame, bookings: DataFrame, printers: DataFrame)
         F.col("completed_at").alias("o_completed"), F.col("collected_at").alias("o_collected"),
     )
     own = command_log(commands, "print", PRINT_ACTIONS).withColumn("reason", clean_reason())
-    own = own.join(jobs, own["id"] == jobs["job"]).drop("id")
+    # used by four steps below: materialise once instead of scanning and shuffling four times
+    own = own.join(jobs, own["id"] == jobs["job"]).drop("id").checkpoint(eager=True)
     act = F.col("action")
     active0 = F.coalesce(F.col("o_status").isin(ACTIVE), F.lit(False))
 
