@@ -159,3 +159,20 @@ def test_out_of_order_commands_are_reported(spark, scratch, small):
                               max_files_per_trigger=1).awaitTermination()
     reported = {r.seq for r in live.out_of_order(spark, root).collect()}
     assert reported == {r.seq for r in early.collect()}
+
+
+def test_snapshot_store_ignores_interrupted_attempts(spark, scratch):
+    from bookflow.streaming import state
+
+    root = os.path.join(scratch, "snapshots")
+    # an attempt that died before committing: data written, no marker
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(root, "batch=0", "attempt=dead", "t"))
+    assert state.committed_attempts(spark, root) == {}
+    assert state.latest(spark, root) is None
+    first = state.write_snapshot(spark, root, 0, {"t": spark.createDataFrame([(2,)], "x int")})
+    assert first is not None and "attempt=dead" not in first
+    again = state.write_snapshot(spark, root, 0, {"t": spark.createDataFrame([(3,)], "x int")})
+    assert again is None
+    state.write_snapshot(spark, root, 1, {"t": spark.createDataFrame([(4,)], "x int")})
+    assert [r.x for r in state.read_snapshot(spark, state.latest(spark, root), "t").collect()] == [4]
+    assert [r.x for r in state.read_snapshot(spark, state.latest(spark, root, before=1), "t").collect()] == [2]
