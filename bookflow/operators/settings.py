@@ -68,3 +68,16 @@ UNION ALL
 SELECT 'cnc_live', 'false', TIMESTAMP '2025-07-07 00:00:00'
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE key = 'cnc_live')
 """
+
+LOAD_PRINTERS_SQL = """
+WITH incoming AS (
+  SELECT i AS n, 'MECH EK' || lpad(CAST(i AS VARCHAR), 2, '0') AS label FROM range(1, 19) r(i)
+), absent AS (
+  SELECT n, label FROM incoming WHERE label NOT IN (SELECT label FROM printers)
+)
+SELECT id, name, label, spec, status FROM printers
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM printers) + row_number() OVER (ORDER BY n),
+       'Bambu P1S', label, '256×256×256mm · 0.4mm', 'available'
+FROM absent
+"""

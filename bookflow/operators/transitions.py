@@ -283,3 +283,66 @@ def expire_slots(requests: DataFrame, slots: DataFrame, as_of: dt.datetime) -> t
     new = _update(slots, hit.select("id", F.lit(True).alias("applied")), {"status": F.lit("cancelled")})
     return out, new
 
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+
+_ONCE = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS _r FROM commands) WHERE _r = 1"
+
+
+def _first_applying_sql(kind: str, actions: str, table: str, guard: str, extra: str = "") -> str:
+    return f"""
+WITH c AS ({_ONCE}),
+j AS (
+  SELECT c.seq, c.id, c.ts, c.printer_id AS cmd_printer, t.*, ({guard}) AS ok
+  FROM c LEFT JOIN {table} t ON t.id = c.id
+  WHERE c.kind = '{kind}' AND c.action IN ({actions})
+),
+f AS (SELECT id, min(seq) AS first FROM j WHERE ok GROUP BY id)
+SELECT j.seq, j.id, coalesce(j.seq = f.first, false) AS applied{extra}
+FROM j LEFT JOIN f ON f.id = j.id
+"""
+
+
+_RELEASE_SQL = (", CASE WHEN coalesce(j.seq = f.first, false) AND j.file_path IS NOT NULL THEN j.file_path END AS release_path"
+                ", CASE WHEN coalesce(j.seq = f.first, false) AND j.file_path IS NOT NULL"
+                " THEN coalesce(nullif(j.storage_provider, ''), 'local') END AS release_provider")
+
+COMPLETE_PRINTS_SQL = _first_applying_sql(
+    "print", "'complete'", "bookings", "t.status IN ('queued', 'printing')", _RELEASE_SQL)
+COLLECT_PRINTS_SQL = _first_applying_sql(
+    "print", "'collect'", "bookings", "t.status = 'completed' AND t.collected_at IS NULL")
+COLLECT_CNC_SQL = _first_applying_sql("cnc", "'collect'", "cnc_bookings", "t.status = 'completed'")
+COMPLETE_SLOTS_SQL = _first_applying_sql("slot", "'complete'", "slot_bookings", "t.status = 'booked'", _RELEASE_SQL)
+START_PRINTS_SQL = f"""
+WITH c AS ({_ONCE}),
+j AS (
+  SELECT c.seq, c.id, (t.status = 'queued' AND p.id IS NOT NULL AND p.status IS DISTINCT FROM 'maintenance') AS ok
+  FROM c LEFT JOIN bookings t ON t.id = c.id LEFT JOIN printers p ON p.id = t.printer_id
+  WHERE c.kind = 'print' AND c.action = 'start'
+),
+f AS (SELECT id, min(seq) AS first FROM j WHERE ok GROUP BY id)
+SELECT j.seq, j.id, coalesce(j.seq = f.first, false) AS applied FROM j LEFT JOIN f ON f.id = j.id
+"""
+ASSIGN_PRINTERS_SQL = f"""
+WITH c AS ({_ONCE})
+SELECT c.seq, c.id,
+       coalesce(c.printer_id > 0 AND p.id IS NOT NULL AND p.status IS DISTINCT FROM 'maintenance'
+                AND t.status IN ('queued', 'printing'), false) AS applied,
+       c.printer_id
+FROM c LEFT JOIN bookings t ON t.id = c.id LEFT JOIN printers p ON p.id = c.printer_id
+WHERE c.kind = 'print' AND c.action = 'assign'
+"""
+DELETE_SLOTS_SQL = f"""
+WITH c AS ({_ONCE}),
+done AS (SELECT DISTINCT file_path, coalesce(nullif(storage_provider, ''), 'local') AS sp FROM release_results WHERE removed),
+j AS (
+  SELECT c.seq, c.id,
+         (t.id IS NOT NULL AND (t.file_path IS NULL OR d.file_path IS NOT NULL)) AS ok
+  FROM c LEFT JOIN slot_bookings t ON t.id = c.id
+  LEFT JOIN done d ON d.file_path = t.file_path AND d.sp = coalesce(nullif(t.storage_provider, ''), 'local')
+  WHERE c.kind = 'slot' AND c.action = 'delete'
+),
+f AS (SELECT id, min(seq) AS first FROM j WHERE ok GROUP BY id)
+SELECT j.seq, j.id, coalesce(j.seq = f.first, false) AS applied FROM j LEFT JOIN f ON f.id = j.id
+"""

@@ -222,3 +222,12 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     out = df.select(*cols)
     check_schema(out.schema, declared, name, OPTIONAL_COLUMNS.get(name, set()))
     return out
+
+
+LOAD_TABLE_SQL = """
+SELECT 'printers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM printers
+UNION ALL SELECT 'bookings', count(*) FROM bookings
+UNION ALL SELECT 'slot_bookings', count(*) FROM slot_bookings
+UNION ALL SELECT 'cnc_bookings', count(*) FROM cnc_bookings
+UNION ALL SELECT 'setting_changes', count(*) FROM setting_changes
+"""
