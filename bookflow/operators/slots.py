@@ -253,3 +253,30 @@ SELECT f.resource_type, f.week_start, CAST(coalesce(t.n, 0) AS BIGINT) AS booked
        CAST(32 AS BIGINT) AS total_cells, coalesce(t.n, 0) / 32.0 AS utilisation
 FROM frame f LEFT JOIN taken t USING (resource_type, week_start)
 """
+
+SLOTS_IN_HOURS_SQL = r"""
+WITH p AS (
+  SELECT seq, regexp_replace(slot_date, '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS d,
+         left(regexp_replace(slot_time, '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g'), 5) AS t
+  FROM slot_requests
+), q AS (
+  SELECT seq, d, t,
+         coalesce(regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL
+                  AND strftime(try_strptime(d, '%Y-%m-%d'), '%Y-%m-%d') = d, false) AS date_ok,
+         coalesce(regexp_full_match(t, '[0-9]{2}:[0-9]{2}'), false) AS time_ok
+  FROM p
+), r AS (
+  SELECT seq, date_ok, time_ok,
+         CASE WHEN date_ok THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS dd,
+         CASE WHEN time_ok THEN CAST(substr(t, 1, 2) AS INTEGER) END AS h,
+         CASE WHEN time_ok THEN CAST(substr(t, 4, 2) AS INTEGER) END AS m
+  FROM q
+)
+SELECT seq,
+       coalesce(date_ok AND time_ok AND m % 15 = 0 AND (
+         (dayofweek(dd) IN (1, 4) AND h * 60 + m >= 900 AND h * 60 + m < 1020)
+         OR (dayofweek(dd) IN (3, 5) AND h * 60 + m >= 600 AND h * 60 + m < 720)), false) AS in_hours,
+       coalesce(date_ok AND time_ok AND h <= 23 AND m <= 59
+                AND dd + to_minutes(h * 60 + m + 15) > TIMESTAMP '2025-07-07 00:00:00', false) AS not_past
+FROM r
+"""

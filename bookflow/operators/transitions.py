@@ -294,7 +294,7 @@ def _first_applying_sql(kind: str, actions: str, table: str, guard: str, extra:
     return f"""
 WITH c AS ({_ONCE}),
 j AS (
-  SELECT c.seq, c.id, c.ts, c.printer_id AS cmd_printer, t.*, ({guard}) AS ok
+  SELECT c.seq, c.id, c.ts, c.printer_id AS cmd_printer, c.action, t.*, ({guard}) AS ok
   FROM c LEFT JOIN {table} t ON t.id = c.id
   WHERE c.kind = '{kind}' AND c.action IN ({actions})
 ),
@@ -346,3 +346,12 @@ j AS (
 f AS (SELECT id, min(seq) AS first FROM j WHERE ok GROUP BY id)
 SELECT j.seq, j.id, coalesce(j.seq = f.first, false) AS applied FROM j LEFT JOIN f ON f.id = j.id
 """
+
+_TEAM_SQL = r"regexp_replace(c.team, '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g')"
+_TEAM_OK_SQL = f"(coalesce({_TEAM_SQL}, '') <> '' AND lower({_TEAM_SQL}) = lower(t.team))"
+
+CANCEL_PRINTS_SQL = _first_applying_sql(
+    "print", "'cancel'", "bookings", f"t.status = 'queued' AND {_TEAM_OK_SQL}", _RELEASE_SQL)
+CANCEL_SLOTS_SQL = _first_applying_sql(
+    "slot", "'cancel', 'admin_cancel'", "slot_bookings",
+    f"t.status = 'booked' AND (c.action = 'admin_cancel' OR {_TEAM_OK_SQL})", _RELEASE_SQL)
