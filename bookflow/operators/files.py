@@ -216,3 +216,71 @@ SCAN_ATTACHMENTS_SQL = """
 SELECT area, file_path, size, modified_at FROM file_inventory
 WHERE storage_provider = 'local' AND area IN ('root', 'tmp')
 """
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+
+def _ext_sql(name: str) -> str:
+    base = f"regexp_extract(coalesce({name}, ''), '[^/]*$')"
+    return f"CASE WHEN {base} = '..' THEN '' ELSE lower(regexp_extract({base}, '^.+(\\.[^.]*)$', 1)) END"
+
+
+# JavaScript white space and characters outside the Basic Multilingual Plane, as RE2 classes.
+_WS_SQL = r"[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+_ASTRAL_SQL = r"[\x{10000}-\x{10FFFF}]"
+
+
+def _safe_name_sql(text: str) -> str:
+    base = "regexp_extract(coalesce(" + text + ", 'print-file'), '[^/]*$')"
+    collapsed = ("regexp_replace(regexp_replace(" + base + ", '" + _WS_SQL + "+', ' ', 'g'), '^"
+                 + _WS_SQL + "+|" + _WS_SQL + "+$', '', 'g')")
+    astral = "regexp_replace(" + collapsed + ", '" + _ASTRAL_SQL + "', '__', 'g')"
+    safe = "left(regexp_replace(" + astral + ", '[^a-zA-Z0-9._ -]', '_', 'g'), 180)"
+    return "CASE WHEN " + safe + " = '' THEN 'print-file' ELSE " + safe + " END"
+
+
+_UPLOADS_SQL = """
+SELECT 'print' AS kind, seq, 'file' AS part, file AS upload, CAST(NULL AS VARCHAR) AS resource_type
+FROM print_requests WHERE file IS NOT NULL
+UNION ALL SELECT 'slot', seq, 'file', file, resource_type FROM slot_requests WHERE file IS NOT NULL
+UNION ALL SELECT 'cnc', seq, 'top', "top", NULL FROM cnc_requests WHERE "top" IS NOT NULL
+UNION ALL SELECT 'cnc', seq, 'bottom', bottom, NULL FROM cnc_requests WHERE bottom IS NOT NULL
+UNION ALL SELECT 'cnc', seq, 'leading', "leading", NULL FROM cnc_requests WHERE "leading" IS NOT NULL
+"""
+
+SCREEN_ATTACHMENTS_SQL = f"""
+WITH u AS ({_UPLOADS_SQL}), e AS (SELECT *, {_ext_sql('upload.name')} AS ext FROM u)
+SELECT kind, seq, part, ext AS extension,
+  CASE
+    WHEN kind = 'print' AND ext <> '.stl' THEN 'File type not allowed. Upload one of: .stl.'
+    WHEN kind = 'print' AND coalesce(upload.size > 104857600, false) THEN 'Uploaded file is too large for this server.'
+    WHEN kind = 'cnc' AND ext <> '.step' THEN 'File type not allowed. Upload one of: .step.'
+    WHEN kind = 'cnc' AND coalesce(upload.size > 104857600, false) THEN 'File too large.'
+    WHEN kind = 'slot' AND coalesce(upload.size > 104857600, false) THEN 'File too large.'
+    WHEN kind = 'slot' AND coalesce(resource_type = 'laser_cutter', false) AND ext <> '.dxf'
+      THEN 'Laser uploads must be .dxf files only'
+    WHEN kind = 'slot' AND ext = '.3mf' AND NOT coalesce(starts_with(hex(upload.head), '504B'), false)
+      THEN 'Uploaded .3mf file appears invalid (missing ZIP signature).'
+  END AS error
+FROM e
+"""
+
+
+def _resolve_part(kind: str, table: str, prefix: str, part: str) -> str:
+    path, name, mime = f"{prefix}file_path", f"{prefix}file_original_name", f"{prefix}file_mime"
+    prov = "coalesce(nullif(t.storage_provider, ''), 'local')"
+    return f"""
+SELECT '{kind}' AS kind, t.id, '{part}' AS part,
+  CASE WHEN t.{path} IS NULL THEN 'none'
+       WHEN EXISTS (SELECT 1 FROM file_inventory i WHERE i.area = 'root' AND i.file_path = t.{path}
+                    AND i.storage_provider = {prov}) THEN 'present' ELSE 'missing' END AS state,
+  CASE WHEN t.{path} IS NOT NULL THEN {_safe_name_sql(f"coalesce(nullif(t.{name}, ''), t.{path})")} END AS download_name,
+  CASE WHEN t.{path} IS NOT NULL THEN coalesce(nullif(t.{mime}, ''), 'application/octet-stream') END AS mime
+FROM {table} t"""
+
+
+RESOLVE_ATTACHMENTS_SQL = "\nUNION ALL".join([
+    _resolve_part("print", "bookings", "", "file"),
+    _resolve_part("slot", "slot_bookings", "", "file"),
+    *[_resolve_part("cnc", "cnc_bookings", f"{p}_", p) for p in ("top", "bottom", "leading")],
+])

@@ -355,3 +355,18 @@ CANCEL_PRINTS_SQL = _first_applying_sql(
 CANCEL_SLOTS_SQL = _first_applying_sql(
     "slot", "'cancel', 'admin_cancel'", "slot_bookings",
     f"t.status = 'booked' AND (c.action = 'admin_cancel' OR {_TEAM_OK_SQL})", _RELEASE_SQL)
+
+_REASON_SQL = "left(coalesce(regexp_replace(c.reason, '^" + r"[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]" + "+|" + r"[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]" + "+$', '', 'g'), ''), 500)"
+REJECT_PRINTS_SQL = f"""
+WITH c AS ({_ONCE}),
+j AS (
+  SELECT c.seq, c.id, {_REASON_SQL} AS reason, t.file_path, t.storage_provider,
+         ({_REASON_SQL} <> '' AND t.status IN ('queued', 'printing')) AS ok
+  FROM c LEFT JOIN bookings t ON t.id = c.id
+  WHERE c.kind = 'print' AND c.action = 'reject'
+),
+f AS (SELECT id, min(seq) AS first FROM j WHERE ok GROUP BY id)
+SELECT j.seq, j.id, coalesce(j.seq = f.first, false) AS applied,
+       CASE WHEN coalesce(j.seq = f.first, false) THEN j.reason END AS reject_reason{_RELEASE_SQL}
+FROM j LEFT JOIN f ON f.id = j.id
+"""
