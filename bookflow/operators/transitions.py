@@ -370,3 +370,22 @@ SELECT j.seq, j.id, coalesce(j.seq = f.first, false) AS applied,
        CASE WHEN coalesce(j.seq = f.first, false) THEN j.reason END AS reject_reason{_RELEASE_SQL}
 FROM j LEFT JOIN f ON f.id = j.id
 """
+
+SET_PRINTER_STATUS_SQL = f"""
+WITH c AS ({_ONCE}),
+a AS (
+  SELECT c.seq, c.printer_id, c.action,
+         (p.id IS NOT NULL AND (c.action = 'available' OR {_REASON_SQL} <> '')) AS applied
+  FROM c LEFT JOIN printers p ON p.id = c.printer_id
+  WHERE c.kind = 'printer' AND c.action IN ('maintenance', 'available')
+),
+fm AS (SELECT printer_id, min(seq) AS seq FROM a WHERE applied AND action = 'maintenance' GROUP BY printer_id)
+SELECT seq, printer_id, applied, CAST(NULL AS BIGINT) AS job_id, CAST(NULL AS VARCHAR) AS release_path,
+       CAST(NULL AS VARCHAR) AS release_provider
+FROM a
+UNION ALL
+SELECT fm.seq, b.printer_id, true, b.id, b.file_path,
+       CASE WHEN b.file_path IS NOT NULL THEN coalesce(nullif(b.storage_provider, ''), 'local') END
+FROM fm JOIN bookings b ON b.printer_id = fm.printer_id
+WHERE b.status IN ('queued', 'printing')
+"""
