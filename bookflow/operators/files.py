@@ -107,19 +107,24 @@ def store_attachments(
     ext = extension(F.col("upload.name"))
     err = upload_error(F.col("kind"), ext, F.col("upload.size"), F.col("upload.head"), F.col("resource_type"))
     ok = parts.withColumn("_ext", ext).filter(err.isNull())
+    return ok.select(
+        "kind", "seq", "part",
+        *stored_file(F.col("kind"), F.col("part"), F.col("upload"), as_of, provider, prefix=prefix),
+        F.lit(provider).alias("storage_provider"),
+    ).select("kind", "seq", "part", "file_original_name", "file_mime", "file_size", "storage_provider", "file_path")
+
+
+def stored_file(kind: Column, part: Column, upload: Column, as_of: dt.datetime, provider: str, group: str = "",
+                prefix: str = DEFAULT_S3_PREFIX) -> list[Column]:
+    """The four columns of a stored upload (of column ``seq``), NULL without one; ``group`` goes before their names."""
     key = F.concat(epoch_millis(ntz(as_of)).cast("string"), F.lit("-"),
-                   stable_uuid4(F.col("kind"), F.col("seq"), F.col("part")), F.col("_ext"))
+                   stable_uuid4(kind, F.col("seq"), part), extension(upload["name"]))
     if provider == "s3":
         clean = prefix.strip("/")
         key = F.concat(F.lit(f"{clean}/{as_of.date().isoformat()}/"), key)
-    return ok.select(
-        "kind", "seq", "part",
-        safe_name(F.col("upload.name")).alias("file_original_name"),
-        mime_or_default(F.col("upload.mime")).alias("file_mime"),
-        F.col("upload.size").alias("file_size"),
-        F.lit(provider).alias("storage_provider"),
-        key.alias("file_path"),
-    )
+    values = {"path": key, "original_name": safe_name(upload["name"]), "size": upload["size"],
+              "mime": mime_or_default(upload["mime"])}
+    return [F.when(upload.isNotNull(), v).alias(f"{group}file_{name}") for name, v in values.items()]
 
 
 def file_bodies(print_requests: DataFrame, slot_requests: DataFrame, cnc_requests: DataFrame,
