@@ -40,11 +40,6 @@ def is_empty(c: Column | str) -> Column:
     return c.isNull() | (c == "")
 
 
-def is_blank(c: Column | str) -> Column:
-    """NULL, empty, or only white space."""
-    return is_empty(trim_ws(c))
-
-
 def empty_to(c: Column | str, default: str) -> Column:
     """``default`` where the value is NULL or ''."""
     return F.coalesce(F.nullif(col_(c), F.lit("")), F.lit(default))
@@ -58,9 +53,11 @@ def utf16_length(c: Column | str) -> Column:
 def utf16_prefix(c: Column | str, n: int) -> Column:
     """The first ``n`` UTF-16 code units; a split surrogate pair decodes to U+FFFD."""
     c = col_(c)
-    return F.when(
-        utf16_length(c) <= n, c
-    ).otherwise(F.decode(F.substring(F.encode(c, "UTF-16LE"), 1, 2 * n), "UTF-16LE"))
+    units = F.encode(c, "UTF-16LE")
+    high = F.hex(F.substring(units, 2 * n, 1))  # the upper byte of the last unit that stays
+    split = high.between("D8", "DB")
+    cut = F.when(split, F.concat(F.decode(F.substring(units, 1, 2 * n - 2), "UTF-16LE"), F.lit("\uFFFD")))
+    return F.when(utf16_length(c) <= n, c).otherwise(cut.otherwise(F.decode(F.substring(units, 1, 2 * n), "UTF-16LE")))
 
 
 def base_name(c: Column | str) -> Column:
@@ -76,7 +73,7 @@ def extension(name: Column | str) -> Column:
     give ''.
     """
     base = base_name(F.coalesce(col_(name), F.lit("")))
-    ext = F.regexp_extract(base, "^.+(\\.[^.]*)$", 1)
+    ext = F.regexp_extract(base, "(?s)^.+(\\.[^.]*)$", 1)
     return F.lower(F.when(base == "..", F.lit("")).otherwise(ext))
 
 
