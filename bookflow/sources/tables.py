@@ -9,6 +9,8 @@ silently cast or filled with NULL. Extra columns are dropped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -145,6 +147,15 @@ def check_schema(found: StructType, declared: StructType, name: str, optional: s
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _file_schemas(spark: SparkSession, table: DataFrame) -> list[StructType]:
+    """Schema of every file of a table; footers are read by small Spark jobs side by side."""
+    files = table.inputFiles()
+    if len(files) < 2:
+        return [table.schema]
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+
+
 def read_table(
     spark: SparkSession,
     tables_dir: str,
@@ -154,17 +165,19 @@ def read_table(
 ) -> DataFrame:
     """Read ``name`` under its declared schema.
 
-    With ``strict`` the file footer is compared with the declared schema first
-    (a metadata-only read); a mismatch raises. The data itself is then read
+    With ``strict`` the footer of every file is compared with the declared
+    schema first (a metadata-only read); a mismatch raises. The data itself is then read
     with the declared schema, so only declared columns are scanned.
     """
     declared = schema or SCHEMAS[name]
     path = table_path(tables_dir, name)
     optional = OPTIONAL_COLUMNS.get(name, set()) if schema is None else set()
     if strict or optional:
-        found = spark.read.parquet(path).schema
+        whole = spark.read.parquet(path)
+        found = whole.schema
         if strict:
-            check_schema(found, declared, name, optional)
+            for schema_of_file in _file_schemas(spark, whole):
+                check_schema(schema_of_file, declared, name, optional)
         present = set(found.fieldNames())
         declared = StructType([f for f in declared.fields if f.name in present or f.name not in optional])
     return spark.read.schema(declared).parquet(path)
