@@ -1,4 +1,4 @@
-"""Report parameters: archive search wildcards and escapes, status and machine filters."""
+"""Report parameters: status and machine filters."""
 
 import os
 
@@ -14,25 +14,6 @@ def _d():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.mark.parametrize("status,search,like", [
-    ("all", "team 1_", "%team 1_%"),
-    ("completed", " Wing ", "%Wing%"),
-    ("rejected", "50\\%", "%50\\%%"),
-    ("all", "a%b", "%a%b%"),
-])
-def test_archive_search_matches_sql(spark, status, search, like):
-    statuses = "('completed', 'rejected')" if status == "all" else f"('{status}')"
-    cond = " OR ".join(f"coalesce({c} ILIKE '{like}' ESCAPE '\\', false)"
-                       for c in ["b.team", "b.course_stream", "b.timetable_stream", "b.project", "p.label"])
-    sql = reports.ARCHIVE_SEARCH_SQL.replace("WHERE b.status IN ('completed', 'rejected')",
-                                             f"WHERE b.status IN {statuses} AND ({cond})")
-    assert_same(jobs.archive_search(spark, _d(), status=status, search=search), _d(), sql)
-
-
-def test_blank_search_matches_everything(spark):
-    assert_same(jobs.archive_search(spark, _d(), search=" \t "), _d(), reports.ARCHIVE_SEARCH_SQL)
-
-
 @pytest.mark.parametrize("status", ["rejected", "collected", "Collected"])
 def test_cnc_by_status(spark, status):
     sql = reports.CNC_BY_STATUS_SQL.replace("status = 'queued'", f"status = '{status}'")

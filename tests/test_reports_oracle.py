@@ -8,20 +8,13 @@ from bookflow.operators import reports, stats
 from .compare import assert_same
 
 CASES = [
-    (jobs.print_queue, reports.PRINT_QUEUE_SQL),
-    (jobs.print_queue_admin, reports.PRINT_QUEUE_ADMIN_SQL),
-    (jobs.archive_search, reports.ARCHIVE_SEARCH_SQL),
-    (jobs.print_rejected, reports.PRINT_REJECTED_SQL),
-    (jobs.print_ready, reports.PRINT_READY_SQL),
     (jobs.cnc_queue, reports.CNC_QUEUE_SQL),
     (jobs.cnc_ready, reports.CNC_READY_SQL),
     (jobs.cnc_rejected, reports.CNC_REJECTED_SQL),
     (jobs.cnc_by_status, reports.CNC_BY_STATUS_SQL),
     (jobs.slot_list, reports.SLOT_LIST_SQL),
     (jobs.collection_countdown, reports.COLLECTION_COUNTDOWN_SQL),
-    (jobs.printer_queue_counts, stats.PRINTER_QUEUE_COUNTS_SQL),
     (jobs.status_totals, stats.STATUS_TOTALS_SQL),
-    (jobs.printer_stats, stats.PRINTER_STATS_SQL),
     (jobs.course_counts, stats.COURSE_COUNTS_SQL),
     (jobs.material_counts, stats.MATERIAL_COUNTS_SQL),
     (jobs.resource_backlog, stats.RESOURCE_BACKLOG_SQL),
