@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +57,25 @@ def sums_before(chunks: Column) -> Column:
     total = F.transform(chunks, lambda c: F.aggregate(c, F.lit(0), lambda a, x: a + x))
     pairs = F.arrays_zip(chunks.alias("chunk"), F.slice(_appended(total, F.lit(0)), F.lit(1), F.size(chunks)).alias("first"))
     return F.flatten(F.transform(pairs, lambda p: F.slice(_appended(p["chunk"], p["first"]), F.lit(1), F.size(p["chunk"]))))
+
+
+class Remembered(dict):
+    """``work(key)`` for every key that is looked up, remembered for those in frequent use.
+
+    When ``most`` keys are held, they become the older half; what is not looked
+    up again before the next time is forgotten.
+    """
+
+    def __init__(self, work: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.work, self.most, self.older = work, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.work(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found

@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,19 +23,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookflow.llm.common import table
+from bookflow.llm.common import Remembered, table
 from bookflow.session import checkpoint_dir
 
 LENGTH = 512
 STRIDE = 2 * LENGTH + 1
 SHARD_ROWS = 8192
 KEY = 20_240_229
-#: Encoded words that a worker remembers.
+#: Encoded words that a worker remembers, twice.
 REMEMBERED = 300_000
 
 #: How the vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Cuts that the pattern makes too: texts are encoded, and remembered, in these units.
+#: Cuts that the pattern makes too, for texts with more than one space in a row.
 UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 
 
@@ -44,17 +45,18 @@ class Tokenizer:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
         self.end = len(merges)
-        self.known: dict[str, bytes] = {}
+        self.units = Remembered(self.plain, REMEMBERED // 10)
+        self.words = Remembered(lambda word: self.plain(" " + word), REMEMBERED)
 
-    def unit(self, text: str) -> bytes:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[text] = found = np.array(self.coding.encode_ordinary(text), np.uint16).tobytes()
-        return found
+    def plain(self, text: str) -> bytes:
+        return array("H", self.coding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        known, unit = self.known, self.unit
-        return b"".join([known.get(u) or unit(u) for u in UNIT.findall(text)])
+        """Token ids of ``text``. The pattern always cuts before a single space, so words can be encoded apart."""
+        if "  " in text:
+            return b"".join(map(self.units.__getitem__, UNIT.findall(text)))
+        first, *words = text.split(" ")
+        return self.units[first] + b"".join(map(self.words.__getitem__, words))
 
 
 def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Token shards: the training order is a permutation, and files give back every text."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,11 @@ def test_slots_are_a_permutation():
     assert list(slots(np.arange(1000), 1000, 7)) != list(slots(np.arange(1000), 1000, 8))
 
 
+def random_texts():
+    draw = random.Random(9)
+    return ["".join(draw.choice([" ", "\n", "a", "'s", "1", "!", "é", "\t "]) for _ in range(draw.randint(1, 12))) for _ in range(3000)]
+
+
 def test_units_change_nothing():
     tokenizer = Tokenizer(RANKS)
     for text in ("It's  a   test.\n\n  New\tline \n", " x\n", "don't 12ab !!  ", "é 日本  x", ""):
