@@ -13,20 +13,26 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from bookflow.llm.common import stored, table
+from bookflow.llm.common import Remembered, stored, table
 
 UNIT = r" ?[^ \t\r\n]+|[ \t\r\n]"
 #: Longest frequent unit, length of the parts of others, and most units of each of the two sorts in the dictionary.
-LONGEST, PART, UNITS = 32, 4, 200_000
+LONGEST, PART, UNITS = 32, 4, 100_000
+#: Encoded words that a worker remembers, twice.
+REMEMBERED = 100_000
+#: Rows that are encoded at a time.
+SLICE = 200
 
 
 class Vocabulary:
@@ -109,8 +115,14 @@ def dictionary(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
 
 
 class Encoder:
+    """Encodes texts word by word: what follows a space is encoded with that space."""
+
     def __init__(self, known: dict[str, bytes], byte_ids: list[int]):
         self.known, self.byte_ids = known, byte_ids
+        self.words: Remembered | None = None
+
+    def word(self, word: str) -> bytes:
+        return b"".join(self.known.get(unit) or self.rare(unit) for unit in SPLIT.findall(" " + word))
 
     def rare(self, unit: str) -> bytes:
         parts = [unit[i : i + PART] for i in range(0, len(unit), PART)]
@@ -121,26 +133,16 @@ class Encoder:
         return self.known.get(character) or np.array(spelt, np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        known, rare = self.known, self.rare
-        return np.frombuffer(b"".join([known.get(u) or rare(u) for u in SPLIT.findall(" " + text)]), np.int32)
+        if self.words is None:
+            self.words = Remembered(self.word, REMEMBERED)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split(" "))), np.int32)
 
 
 SPLIT = re.compile(UNIT)
 
 
-def piece_ids(text: Column, corpus: DataFrame, vocabulary: Vocabulary) -> Column:
-    """Piece ids of each text, an array; null stays null, and an empty text is a single space piece.
-
-    As usual with such vocabularies, a space is put before the text. Frequent
-    units are those of ``corpus`` (column text); any text can be encoded.
-    """
-    encoder = corpus.sparkSession.sparkContext.broadcast(Encoder(dictionary(corpus, vocabulary), vocabulary.bytes))
-
-    @pandas_udf(ArrayType(IntegerType()))
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if text is None else encoder.value.encode(text) for text in texts], dtype=object)
-
-    return encoded(text)
+def spelling(ids: np.ndarray, spelt: list[bytes]) -> str:
+    return b"".join([spelt[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
 
 
 def piece_text(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -149,21 +151,37 @@ def piece_text(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @pandas_udf(StringType())
     def decoded(rows: pd.Series) -> pd.Series:
-        join = lambda ids: b"".join([spelt[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
-        return pd.Series([None if ids is None else join(ids) for ids in rows], dtype=object)
+        return pd.Series([None if ids is None else spelling(ids, spelt) for ids in rows], dtype=object)
 
     return decoded(ids)
 
 
 def encode(docs: DataFrame, model: str) -> DataFrame:
-    """``docs`` with columns ``pieces`` and ``restored``, whether decoding gives the text back.
+    """``docs`` with ``pieces``, the ids of column text, and ``restored``, whether decoding gives the text back.
 
-    Columns of these names are replaced. ``model`` is the path of a SentencePiece
-    model that the driver can read.
+    Columns of these names are replaced. A null text has null pieces; an empty
+    one is a single space piece, as a space is put before every text, which is
+    usual with such vocabularies. ``model`` is the path of a SentencePiece model
+    that the driver can read. Rows pass through in small slices, so that long
+    texts don't add up in memory.
     """
+    docs = docs.drop("pieces", "restored")
     vocabulary = Vocabulary(model)
-    rows = docs.drop("pieces", "restored").withColumn("pieces", piece_ids(F.col("text"), docs.select("text"), vocabulary))
-    return rows.withColumn("restored", piece_text(F.col("pieces"), vocabulary).eqNullSafe(F.col("text")))
+    known = dictionary(docs.select("text"), vocabulary)
+    encoder, spelt = docs.sparkSession.sparkContext.broadcast(Encoder(known, vocabulary.bytes)), vocabulary.spelt
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                texts = part.column("text").to_pylist()
+                ids = [None if text is None else encoder.value.encode(text) for text in texts]
+                restored = [row is None or spelling(row, spelt) == text for row, text in zip(ids, texts)]
+                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "pieces", "restored"])
+
+    added = [StructField("pieces", ArrayType(IntegerType())), StructField("restored", BooleanType())]
+    return docs.mapInArrow(encoded, StructType([*docs.schema.fields, *added]))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

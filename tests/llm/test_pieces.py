@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from bookflow.llm.pieces import Vocabulary, encode, segmented
+from bookflow.llm.pieces import Vocabulary, encode, piece_text, segmented
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -39,6 +40,7 @@ def test_cheapest_pieces(spark, vocabulary):
 def test_round_trip(spark):
     texts = ["plain words, and more words.", "", None, " ", "  two  spaces \n\n\t end ", "▁ mark▁", "é😀\x00\x0b　", "a" * 100_000, "w" * 40 + " x"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, pieces int")
-    rows = encode(docs, MODEL).collect()
+    rows = encode(docs, MODEL).withColumn("decoded", piece_text(F.col("pieces"), Vocabulary(MODEL))).collect()
+    assert all(r["decoded"] == r["text"] for r in rows)
     assert len(rows) == len(texts) and all(r["restored"] for r in rows)
     assert encode(docs.limit(0), MODEL).count() == 0
