@@ -29,6 +29,8 @@ from bookflow.llm.common import Remembered, stored, table
 UNIT = r" ?[^ \t\r\n]+|[ \t\r\n]"
 #: Longest frequent unit, length of the parts of others, and most units of each of the two sorts in the dictionary.
 LONGEST, PART, UNITS = 32, 4, 100_000
+#: Tasks that the lattices are dealt to; their units are few bytes, but much work.
+LATTICE_TASKS = 64
 #: Encoded words that a worker remembers, twice.
 REMEMBERED = 100_000
 #: Rows that are encoded at a time.
@@ -65,7 +67,7 @@ def segmented(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The cheapest pieces of each distinct ``unit``: unit, ids. Units that pieces can't spell are left out."""
     widest = max(map(len, vocabulary.costs))
     size = F.length("unit")
-    starts = units.select("unit", F.explode(F.sequence(F.lit(1), size)).alias("start"))
+    starts = units.repartition(LATTICE_TASKS, "unit").select("unit", F.explode(F.sequence(F.lit(1), size)).alias("start"))
     ends = F.sequence(F.col("start"), F.least(size, F.col("start") + widest - 1))
     spans = starts.select("unit", "start", F.explode(ends).alias("end"))
     spans = spans.withColumn("piece", F.substring("unit", F.col("start"), F.col("end") - F.col("start") + 1))
@@ -93,7 +95,8 @@ def segmented(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _most_frequent(counted: DataFrame, most: int) -> Column:
     """Condition on column n that holds for the most frequent rows, ``most`` at the very most; ties stay together."""
     total, least = 0, None
-    for row in counted.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator():
+    by_count = counted.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
+    for row in by_count.limit(most + 1).collect():  # each has a row at least, so more can't be needed
         total += row["rows"]
         if total > most:
             break
@@ -110,7 +113,7 @@ def dictionary(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
     rest = stored(counted.filter(~frequent).select(F.explode(parts).alias("unit"), "n").groupBy("unit").agg(F.sum("n").alias("n")))
     characters = counted.select(F.explode(F.split("unit", "")).alias("unit")).distinct()
     wanted = counted.filter(frequent).select("unit").union(rest.filter(_most_frequent(rest, UNITS)).select("unit")).union(characters)
-    rows = segmented(wanted.filter("unit <> ''").distinct(), vocabulary).toLocalIterator()
+    rows = segmented(wanted.filter("unit <> ''").distinct(), vocabulary).collect()  # UNITS of each sort, and characters
     return {row["unit"]: np.array(row["ids"], np.int32).tobytes() for row in rows}
 
 
