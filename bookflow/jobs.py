@@ -26,6 +26,7 @@ from .operators import (
     slots,
     stats,
     transitions,
+    usage,
     validate,
 )
 from .plans import intake, maintenance, startup
@@ -184,6 +185,30 @@ def weekly_slot_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slots.weekly_slot_utilisation(_t(spark, tables_dir, "slot_bookings"))
 
 
+# ---- usage -------------------------------------------------------------------
+
+def printer_utilisation_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per printer and week, the print hours started and completed, to plan fleet capacity."""
+    return usage.printer_utilisation_by_week(
+        _t(spark, tables_dir, "printers"), _t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "print_starts")
+    )
+
+
+def turnaround_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long print and CNC jobs take, and how many parts are fetched late or never, week by week."""
+    return usage.turnaround_by_week(_t(spark, tables_dir, "bookings"), _t(spark, tables_dir, "cnc_bookings"))
+
+
+def storage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fills each file store, and how many referenced files are gone."""
+    return usage.storage_usage(_t(spark, tables_dir, "file_inventory"), *_booking_tables(spark, tables_dir))
+
+
+def api_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily requests, clients and failures of every route."""
+    return usage.api_traffic(_t(spark, tables_dir, "request_log"))
+
+
 # ---- migration -----------------------------------------------------------------
 
 def _booking_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -91,6 +91,7 @@ COMMANDS = _struct(
     ("seq", L), ("ts", TS), ("kind", S), ("id", L), ("action", S), ("printer_id", L),
     ("team", S), ("reason", S),
 )
+PRINT_STARTS = _struct(("booking_id", L), ("printer_id", L), ("started_at", TS))
 SETTING_CHANGES = _struct(("seq", L), ("key", S), ("value", S), ("changed_at", TS))
 APP_SETTINGS = _struct(("key", S), ("value", S), ("updated_at", TS))
 FILE_INVENTORY = _struct(
@@ -108,6 +109,7 @@ SCHEMAS: dict[str, StructType] = {
     "slot_requests": SLOT_REQUESTS,
     "cnc_requests": CNC_REQUESTS,
     "commands": COMMANDS,
+    "print_starts": PRINT_STARTS,
     "setting_changes": SETTING_CHANGES,
     "file_inventory": FILE_INVENTORY,
     "release_results": RELEASE_RESULTS,
