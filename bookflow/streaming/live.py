@@ -2,19 +2,20 @@
 
 Commands are read from an append-only Parquet folder. Each micro-batch is
 replayed (in ``seq`` order) on top of the newest committed snapshot of the
-state tables and written as the next snapshot (see :mod:`.state`). Commands
-whose ``seq`` is not above every ``seq`` already applied arrived out of order;
-they are applied in arrival order and listed in the snapshot's
-``out_of_order`` table. Copies of a command (same ``seq``) are dropped by a
-watermarked de-duplication, so late copies within the allowance are caught.
+state tables and written as the next snapshot (see :mod:`.state`). A command
+issued before one that arrived earlier is applied all the same, however old it
+is, and listed in the snapshot's ``out_of_order`` table. Every snapshot keeps
+the ``seq`` of the commands it applied, so that copies are dropped whenever
+they come.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..functions.timefmt import ntz
 from ..operators import replay, reports
@@ -23,10 +24,12 @@ from ..sources.tables import COMMANDS
 from . import state
 from .sources import read_parquet_stream
 
-LATE_ALLOWANCE = "1 day"
+#: Positions of the command order that one window task looks at.
+SEQ_BUCKET = 65_536
 ALERT_LATENESS = dt.timedelta(hours=4)
 STATE_TABLES = ("bookings", "cnc_bookings", "slot_bookings", "printers")
 COMPLETIONS_SCHEMA = "kind string, id bigint, seq bigint, completed_at timestamp_ntz, collected_ts timestamp_ntz"
+ALERTS_SCHEMA = "kind string, id bigint, completed_at timestamp_ntz, due_at timestamp_ntz, seq bigint"
 
 
 def _update_collections(spark: SparkSession, comp: DataFrame, before: dict[str, DataFrame],
@@ -43,15 +46,39 @@ def _update_collections(spark: SparkSession, comp: DataFrame, before: dict[str,
     return j.select("kind", "id", "seq", "completed_at", F.coalesce(F.col("collected_ts"), F.col("_ts")).alias("collected_ts"))
 
 
+def _written(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
+    """The rows of table ``name`` that all committed batches have added."""
+    paths = [f"{path}/{name}" for path in state.committed_attempts(spark, root).values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def overtaken(cmds: DataFrame, max_seq: int | None = None, max_ts: dt.datetime | None = None) -> DataFrame:
+    """Commands that were issued before one with a lower ``seq``, or whose ``seq`` is below one applied earlier.
+
+    ``max_seq`` and ``max_ts`` are the highest ones of earlier batches. The
+    highest time so far is found in buckets of the order first, so that no
+    window holds all commands.
+    """
+    dealt = cmds.withColumn("_bucket", F.floor(F.col("seq") / SEQ_BUCKET))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    tops = dealt.groupBy("_bucket").agg(F.max("ts").alias("_top")).select("_bucket", F.max("_top").over(before).alias("_before"))
+    within = Window.partitionBy("_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("ts").over(within), F.col("_before"), F.lit(max_ts).cast("timestamp_ntz"))
+    late = (F.col("ts") < F.col("_latest")) | (F.col("seq") <= F.lit(max_seq).cast("long"))
+    return dealt.join(tops, "_bucket").withColumn("_latest", latest).filter(late).select(*cmds.columns)
+
+
 def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                    initial: dict[str, DataFrame], as_of: dt.datetime) -> None:
     """Replay one micro-batch of commands on the newest snapshot and commit the next one.
 
-    Empty micro-batches (the stream runs one when the watermark moves) change nothing and write nothing.
+    A micro-batch without new commands changes nothing and writes nothing.
     """
     if batch_id in state.committed_attempts(spark, root):
         return
-    cmds = batch.select(*COMMANDS.fieldNames()).checkpoint(eager=True)
+    applied = _written(spark, root, "applied", "seq bigint")
+    cmds = batch.select(*COMMANDS.fieldNames()).dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
+    cmds = cmds.select(*COMMANDS.fieldNames()).checkpoint(eager=True)
     if cmds.isEmpty():
         return
     prev = state.latest(spark, root, before=batch_id)
@@ -64,7 +91,6 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
         completions = state.read_snapshot(spark, prev, "completions")
         meta = state.read_snapshot(spark, prev, "meta").first()
         max_seq, max_ts = meta.max_seq, meta.max_ts
-    late = cmds.filter(F.col("seq") <= F.lit(max_seq)) if max_seq is not None else cmds.limit(0)
     result = replay.replay_all(cmds, tables["bookings"], tables["cnc_bookings"], tables["slot_bookings"],
                                tables["printers"])
     final = result["final"].checkpoint(eager=True)
@@ -84,23 +110,22 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     alerts = replay.alerts_from_completions(comp, as_of)
     horizon = (max(tss) - ALERT_LATENESS) if tss else None
     final_alerts = alerts.filter(F.col("due_at") <= ntz(horizon)) if horizon else alerts.limit(0)
+    raised = _written(spark, root, "alerts", ALERTS_SCHEMA).select("seq")
     state.write_snapshot(spark, root, batch_id, {
         **new, "completions": comp, "meta": meta,
-        "out_of_order": late.withColumn("batch_id", F.lit(batch_id)),
-        "alerts": final_alerts,
+        "applied": cmds.select("seq"),
+        "out_of_order": overtaken(cmds, max_seq, max_ts).withColumn("batch_id", F.lit(batch_id)),
+        "alerts": final_alerts.join(raised, "seq", "left_anti"),
     })
 
 
 def start_command_stream(spark: SparkSession, source: str, initial: dict[str, DataFrame], root: str,
-                         checkpoint: str, as_of: dt.datetime, late: str = LATE_ALLOWANCE,
-                         max_files_per_trigger: int | None = None):
+                         checkpoint: str, as_of: dt.datetime, max_files_per_trigger: int | None = None):
     """Start the command stream (available-now trigger); restart with the same folders to resume."""
     checkpoint_dir(spark)
-    raw = read_parquet_stream(spark, source, COMMANDS, max_files_per_trigger)
-    unique = (raw.withColumn("_event_time", F.col("ts").cast("timestamp")).withWatermark("_event_time", late)
-              .dropDuplicatesWithinWatermark(["seq"]))
     return (
-        unique.writeStream.option("checkpointLocation", checkpoint)
+        read_parquet_stream(spark, source, COMMANDS, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: apply_commands(spark, df, bid, root, initial, as_of))
         .trigger(availableNow=True).start()
     )
@@ -141,19 +166,18 @@ def live_views(spark: SparkSession, root: str, initial: dict[str, DataFrame]) ->
 
 
 def out_of_order(spark: SparkSession, root: str) -> DataFrame:
-    """Every command applied after a command with a higher ``seq``, with the batch that carried it."""
-    parts = [state.read_snapshot(spark, p, "out_of_order") for p in state.committed_attempts(spark, root).values()]
-    if not parts:
-        return spark.createDataFrame([], f"{COMMANDS.simpleString()[7:-1]}, batch_id int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every command that arrived out of order, with the batch that carried it."""
+    return _written(spark, root, "out_of_order", StructType([*COMMANDS.fields, StructField("batch_id", IntegerType())]))
+
+
+def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that the stream has raised so far, each once."""
+    return _written(spark, root, "alerts", ALERTS_SCHEMA)
 
 
 def alerts(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     """All overdue alerts from the newest snapshot's completions (final once the stream has ended)."""
     snap = state.latest(spark, root)
     if snap is None:
-        return spark.createDataFrame([], "kind string, id bigint, completed_at timestamp_ntz, due_at timestamp_ntz, seq bigint")
+        return spark.createDataFrame([], ALERTS_SCHEMA)
     return replay.alerts_from_completions(state.read_snapshot(spark, snap, "completions"), as_of)

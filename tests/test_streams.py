@@ -74,6 +74,27 @@ def test_rate_limit_stream_restart(spark, scratch):
     assert got == want and len(want) >= 5
 
 
+def _overtaken(*deliveries):
+    """The seq of every command that comes after one with a higher seq or a later time, one by one."""
+    found, last_seq, last_ts = set(), -1, dt.datetime.min
+    for commands in deliveries:
+        rows = sorted({(r.seq, r.ts) for r in commands.collect()})
+        found |= {seq for seq, _ in rows if seq <= last_seq}
+        for seq, ts in rows:
+            if ts < last_ts:
+                found.add(seq)
+            last_ts = max(last_ts, ts)
+        last_seq = max(last_seq, rows[-1][0])
+    return found
+
+
+def test_overtaken_commands_over_many_buckets(spark, monkeypatch, small):
+    monkeypatch.setattr(live, "SEQ_BUCKET", 7)
+    cmds = read_table(spark, small, "commands").dropDuplicates(["seq"])
+    want = _overtaken(cmds)
+    assert want and {r.seq for r in live.overtaken(cmds).collect()} == want
+
+
 def test_command_stream_restart(spark, scratch, small):
     tables = {n: read_table(spark, small, n) for n in live.STATE_TABLES}
     cmds = read_table(spark, small, "commands")
@@ -90,7 +111,11 @@ def test_command_stream_restart(spark, scratch, small):
     want_alerts = rows_of_spark(replay.overdue_alerts(cmds, tables["bookings"], tables["cnc_bookings"],
                                                       tables["printers"], as_of))
     assert rows_of_spark(live.alerts(spark, root, as_of)) == want_alerts
-    assert live.out_of_order(spark, root).count() == 0
+    assert {r.seq for r in live.out_of_order(spark, root).collect()} == _overtaken(cmds)
+    raised = [r.seq for r in live.raised_alerts(spark, root).collect()]
+    seen_until = cmds.agg(F.max("ts")).first()[0] - live.ALERT_LATENESS
+    due = {r.seq for r in live.alerts(spark, root, as_of).collect() if r.due_at <= seen_until}
+    assert len(raised) == len(set(raised)) and due <= set(raised)
 
 
 @pytest.mark.parametrize("kind,req,table", [("print", "print_requests", "bookings"),
@@ -147,6 +172,7 @@ def test_out_of_order_commands_are_reported(spark, scratch, small):
     ordered = sorted(r.seq for r in cmds.select("seq").collect())
     cut = ordered[len(ordered) // 2]
     early, late = cmds.filter(F.col("seq") < cut), cmds.filter(F.col("seq") >= cut)
+    early = early.withColumn("ts", F.timestamp_add("DAY", F.lit(-400), "ts"))  # no command is too old to apply
     stage = os.path.join(scratch, "stage")
     paths = []
     for i, part in enumerate((late, early)):
@@ -158,7 +184,7 @@ def test_out_of_order_commands_are_reported(spark, scratch, small):
     live.start_command_stream(spark, src, tables, root, ckpt, dt.datetime(2025, 7, 7),
                               max_files_per_trigger=1).awaitTermination()
     reported = {r.seq for r in live.out_of_order(spark, root).collect()}
-    assert reported == {r.seq for r in early.collect()}
+    assert reported == _overtaken(late, early) >= {r.seq for r in early.collect()}
 
 
 def test_snapshot_store_ignores_interrupted_attempts(spark, scratch):
