@@ -667,6 +667,12 @@ def live_queue(spark: SparkSession, tables_dir: str, work_dir: str | None = None
     return live.live_state(spark, root, {n: _t(spark, tables_dir, n) for n in live.STATE_TABLES})
 
 
+def live_boards(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reads commands as a stream and returns the public queue, ready and rejected boards."""
+    root = _command_stream(spark, tables_dir, DEFAULT_AS_OF, work_dir)
+    return live.live_boards(spark, root, {n: _t(spark, tables_dir, n) for n in live.STATE_TABLES})
+
+
 def overdue_alerts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                    work_dir: str | None = None) -> DataFrame:
     """Reads commands as a stream and returns every completion not collected within 48 hours."""

@@ -212,6 +212,34 @@ def cnc_by_status(cnc: DataFrame, status: str = "queued") -> DataFrame:
     )
 
 
+def boards(bookings: DataFrame, cnc: DataFrame, printers: DataFrame) -> DataFrame:
+    """Every job on the public boards: 'queue', 'ready' for collection, or 'rejected'.
+
+    Prints leave the ready board when they are collected. ``shown_at`` is the
+    time a job is listed under, ``due_at`` the end of its 48 hours on the ready board.
+    """
+    status = F.col("status")
+    shared = ["id", "timetable_stream", "team", "project", "reject_reason", "completed_at", "created_at"]
+    labels = printers.select(F.col("id").alias("printer_id"), F.col("label").alias("printer_label"))
+    waiting = (status == "completed") & F.col("collected_at").isNull()
+    board = F.when(status.isin("queued", "printing"), "queue").when(waiting, "ready").when(status == "rejected", "rejected")
+    prints = bookings.join(labels, "printer_id", "left").select(
+        F.lit("print").alias("kind"), *shared, "printer_label", board.alias("board")
+    )
+    board = F.when(status == "queued", "queue").when(status == "completed", "ready").when(status == "rejected", "rejected")
+    cuts = cnc.select(F.lit("cnc").alias("kind"), *shared, F.lit(None).cast("string").alias("printer_label"), board.alias("board"))
+    ready = F.col("board") == "ready"
+    return (
+        prints.unionByName(cuts).filter("board IS NOT NULL")
+        .withColumn("shown_at", F.when(ready, F.coalesce("completed_at", "created_at")).otherwise(F.col("created_at")))
+        .select(
+            "kind", "id", "board", "timetable_stream", "team", "project", "printer_label",
+            F.when(F.col("board") == "rejected", F.col("reject_reason")).alias("reject_reason"), "shown_at",
+            F.when(ready, F.timestamp_add("HOUR", F.lit(48), F.col("shown_at"))).alias("due_at"),
+        )
+    )
+
+
 def slot_list(slots: DataFrame, resource_type: str | None = None, status: str | None = None) -> DataFrame:
     """Slot bookings under optional exact filters, latest slot first."""
     rows = slots

@@ -114,6 +114,7 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     state.write_snapshot(spark, root, batch_id, {
         **new, "completions": comp, "meta": meta,
         "applied": cmds.select("seq"),
+        "boards": reports.boards(new["bookings"], new["cnc_bookings"], new["printers"]),
         "out_of_order": overtaken(cmds, max_seq, max_ts).withColumn("batch_id", F.lit(batch_id)),
         "alerts": final_alerts.join(raised, "seq", "left_anti"),
     })
@@ -165,6 +166,14 @@ def live_views(spark: SparkSession, root: str, initial: dict[str, DataFrame]) ->
     }
 
 
+def live_boards(spark: SparkSession, root: str, initial: dict[str, DataFrame]) -> DataFrame:
+    """The public boards as the newest micro-batch wrote them."""
+    snap = state.latest(spark, root)
+    if snap is None:
+        return reports.boards(initial["bookings"], initial["cnc_bookings"], initial["printers"])
+    return state.read_snapshot(spark, snap, "boards")
+
+
 def out_of_order(spark: SparkSession, root: str) -> DataFrame:
     """Every command that arrived out of order, with the batch that carried it."""
     return _written(spark, root, "out_of_order", StructType([*COMMANDS.fields, StructField("batch_id", IntegerType())]))
