@@ -3,9 +3,10 @@
 The corpus' frequent units (a word with the space before it) are worked out
 once, as tables: substrings of bounded length are joined to the pieces of the
 vocabulary, and a fold along each unit keeps the cheapest way to every
-position. Texts are then encoded unit by unit from that dictionary. Rarer words
-are encoded in short parts, which are units too, then in characters and bytes,
-so that every text comes back exactly.
+position. Texts are then encoded unit by unit from that dictionary. A unit that
+it lacks is folded where it occurs, by the same costs and the same choice among
+equals, so that a word's pieces don't depend on how frequent it is. Characters
+without a piece are spelt in bytes, so that every text comes back exactly.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from bookflow.llm.common import Remembered, stored, table
 
 UNIT = r" ?[^ \t\r\n]+|[ \t\r\n]"
-#: Longest frequent unit, length of the parts of others, and most units of each of the two sorts in the dictionary.
-LONGEST, PART, UNITS = 32, 4, 100_000
+#: Longest unit in the dictionary, and most units in it.
+LONGEST, UNITS = 32, 100_000
+#: Cost of a character that is spelt in bytes; more than any way by pieces through a unit of the dictionary.
+SPELT = 1000.0
 #: Tasks that the lattices are dealt to; their units are few bytes, but much work.
 LATTICE_TASKS = 64
 #: Encoded words that a worker remembers, twice.
@@ -81,13 +84,14 @@ def segmented(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             usable,
             lambda e: F.struct(
                 (F.element_at(best, e["start"])["cost"] + e["cost"]).alias("cost"),
+                e["start"].alias("start"),  # among equals the longest last piece wins
                 F.concat(F.element_at(best, e["start"])["ids"], F.array(e["id"])).alias("ids"),
             ),
         )
         return F.concat(best, F.array(F.array_min(ways)))
 
-    way = "array<struct<cost:double,ids:array<int>>>"
-    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids"))).cast(way)
+    way = "array<struct<cost:double,start:int,ids:array<int>>>"
+    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids"))).cast(way)
     best = F.aggregate(F.sequence(F.lit(1), size), start, extended)
     return lattice.select("unit", F.element_at(best, -1)["ids"].alias("ids")).filter("ids IS NOT NULL")
 
@@ -105,35 +109,47 @@ def _most_frequent(counted: DataFrame, most: int) -> Column:
 
 
 def dictionary(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, bytes]:
-    """Ids, as bytes of 32-bit numbers, of the frequent units of column ``text`` and of the parts of the others."""
+    """Ids, as bytes of 32-bit numbers, of the frequent units of column ``text``."""
     units = F.regexp_extract_all(F.concat(F.lit(" "), "text"), F.lit(UNIT), F.lit(0))
-    counted = stored(texts.select(F.explode(units).alias("unit")).groupBy("unit").agg(F.count("*").alias("n")))
-    frequent = _most_frequent(counted, UNITS) & (F.length("unit") <= LONGEST)
-    parts = F.regexp_extract_all("unit", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
-    rest = stored(counted.filter(~frequent).select(F.explode(parts).alias("unit"), "n").groupBy("unit").agg(F.sum("n").alias("n")))
-    characters = counted.select(F.explode(F.split("unit", "")).alias("unit")).distinct()
-    wanted = counted.filter(frequent).select("unit").union(rest.filter(_most_frequent(rest, UNITS)).select("unit")).union(characters)
-    rows = segmented(wanted.filter("unit <> ''").distinct(), vocabulary).collect()  # UNITS of each sort, and characters
+    counted = texts.select(F.explode(units).alias("unit")).groupBy("unit").agg(F.count("*").alias("n"))
+    counted = stored(counted.filter(F.length("unit") <= LONGEST))
+    rows = segmented(counted.filter(_most_frequent(counted, UNITS)).select("unit"), vocabulary).collect()  # UNITS at most
     return {row["unit"]: np.array(row["ids"], np.int32).tobytes() for row in rows}
 
 
 class Encoder:
     """Encodes texts word by word: what follows a space is encoded with that space."""
 
-    def __init__(self, known: dict[str, bytes], byte_ids: list[int]):
-        self.known, self.byte_ids = known, byte_ids
+    def __init__(self, known: dict[str, bytes], vocabulary: Vocabulary):
+        self.known, self.costs, self.byte_ids = known, vocabulary.costs, vocabulary.bytes
+        self.widest: dict[str, int] = {}  # by first character
+        for piece in self.costs:
+            self.widest[piece[0]] = max(len(piece), self.widest.get(piece[0], 1))
         self.words: Remembered | None = None
 
     def word(self, word: str) -> bytes:
-        return b"".join(self.known.get(unit) or self.rare(unit) for unit in SPLIT.findall(" " + word))
-
-    def rare(self, unit: str) -> bytes:
-        parts = [unit[i : i + PART] for i in range(0, len(unit), PART)]
-        return b"".join(self.known.get(part) or b"".join(map(self.character, part)) for part in parts)
-
-    def character(self, character: str) -> bytes:
-        spelt = [self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass")]
-        return self.known.get(character) or np.array(spelt, np.int32).tobytes()
+        return b"".join([self.known.get(unit) or self.cheapest(unit) for unit in SPLIT.findall(" " + word)])
+
+    def cheapest(self, unit: str) -> bytes:
+        """The pieces that the lattice would give to ``unit``, which may be of any length."""
+        best, came = [0.0] + [math.inf] * len(unit), [0] * (len(unit) + 1)
+        for start, character in enumerate(unit):
+            if character not in self.costs and best[start] + SPELT < best[start + 1]:
+                best[start + 1], came[start + 1] = best[start] + SPELT, start
+            for end in range(start + 1, min(len(unit), start + self.widest.get(character, 0)) + 1):
+                piece = self.costs.get(unit[start:end])
+                if piece and best[start] + piece[1] < best[end]:
+                    best[end], came[end] = best[start] + piece[1], start
+        ids: list[int] = []
+        end = len(unit)
+        while end:
+            piece = unit[came[end] : end]
+            if piece in self.costs:
+                ids.append(self.costs[piece][0])
+            else:
+                ids.extend(self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass")))
+            end = came[end]
+        return np.array(ids[::-1], np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if self.words is None:
@@ -171,7 +187,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     docs = docs.drop("pieces", "restored")
     vocabulary = Vocabulary(model)
     known = dictionary(docs.select("text"), vocabulary)
-    encoder, spelt = docs.sparkSession.sparkContext.broadcast(Encoder(known, vocabulary.bytes)), vocabulary.spelt
+    encoder, spelt = docs.sparkSession.sparkContext.broadcast(Encoder(known, vocabulary)), vocabulary.spelt
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

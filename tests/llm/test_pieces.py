@@ -1,11 +1,13 @@
 """Piece encoding: exact round trips, and the cheapest way by trying all."""
 
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bookflow.llm.pieces import Vocabulary, encode, piece_text, segmented
+from bookflow.llm.pieces import Encoder, Vocabulary, encode, piece_text, segmented
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -37,6 +39,14 @@ def test_cheapest_pieces(spark, vocabulary):
             assert sum(by_id[i][1] for i in found[unit]) == pytest.approx(expected)
 
 
+def test_pieces_do_not_depend_on_frequency(spark, vocabulary):
+    draw = random.Random(5)
+    units = {" " + "".join(draw.choices("aaabeéinrst0_-1", k=draw.randint(1, 14))) for _ in range(400)} | {" aaaaa", " 1111111", "--------"}
+    found = segmented(spark.createDataFrame([(u,) for u in units], "unit string"), vocabulary).collect()
+    alone = Encoder({}, vocabulary)
+    assert {r["unit"]: r["ids"] for r in found} == {u: np.frombuffer(alone.cheapest(u), np.int32).tolist() for u in units}
+
+
 def test_round_trip(spark):
     texts = ["plain words, and more words.", "", None, " ", "  two  spaces \n\n\t end ", "▁ mark▁", "é😀\x00\x0b　", "a" * 100_000, "w" * 40 + " x"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, pieces int")
