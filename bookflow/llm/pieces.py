@@ -122,9 +122,9 @@ class Encoder:
 
     def __init__(self, known: dict[str, bytes], vocabulary: Vocabulary):
         self.known, self.costs, self.byte_ids = known, vocabulary.costs, vocabulary.bytes
-        self.widest: dict[str, int] = {}  # by first character
-        for piece in self.costs:
-            self.widest[piece[0]] = max(len(piece), self.widest.get(piece[0], 1))
+        #: Costs of all pieces and of their beginnings, so that a search ends where no piece goes on.
+        self.begun = {piece[:end]: math.inf for piece in self.costs for end in range(1, len(piece))}
+        self.begun |= {piece: cost for piece, (_, cost) in self.costs.items()}
         self.words: Remembered | None = None
 
     def word(self, word: str) -> bytes:
@@ -132,14 +132,18 @@ class Encoder:
 
     def cheapest(self, unit: str) -> bytes:
         """The pieces that the lattice would give to ``unit``, which may be of any length."""
-        best, came = [0.0] + [math.inf] * len(unit), [0] * (len(unit) + 1)
-        for start, character in enumerate(unit):
-            if character not in self.costs and best[start] + SPELT < best[start + 1]:
-                best[start + 1], came[start + 1] = best[start] + SPELT, start
-            for end in range(start + 1, min(len(unit), start + self.widest.get(character, 0)) + 1):
-                piece = self.costs.get(unit[start:end])
-                if piece and best[start] + piece[1] < best[end]:
-                    best[end], came[end] = best[start] + piece[1], start
+        size, cost_of = len(unit), self.begun.get
+        best, came = [0.0] + [math.inf] * size, [0] * (size + 1)
+        for start in range(size):
+            so_far = best[start]
+            if unit[start] not in self.costs and so_far + SPELT < best[start + 1]:
+                best[start + 1], came[start + 1] = so_far + SPELT, start
+            for end in range(start + 1, size + 1):
+                cost = cost_of(unit[start:end])
+                if cost is None:
+                    break
+                if so_far + cost < best[end]:
+                    best[end], came[end] = so_far + cost, start
         ids: list[int] = []
         end = len(unit)
         while end:
