@@ -3,8 +3,10 @@
 Each text's set of word shingles is hashed once and dealt to bins; empty bins
 borrow from full ones (optimal densification). Bands of bins put similar sets
 into shared buckets. Equal sets are one node from the start. In every bucket
-the other nodes are compared with one centre, never with each other, and each
-such pair is confirmed on its full sets before it links anything.
+the other nodes are first compared with one centre, which joins most families
+of copies. Where a bucket still holds several components, its nodes are matched
+across them by their rarest shingles. Each pair is confirmed on its full sets
+before it links anything.
 """
 
 from __future__ import annotations
@@ -109,6 +111,14 @@ def signatures(width: int):
     return signed
 
 
+def shingle_sets(width: int):
+    @pandas_udf(ArrayType(LongType()))
+    def sets(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(text, width).view(np.int64) for text in texts], dtype=object)
+
+    return sets
+
+
 def confirmed(width: int, percent: int):
     """Pairs whose full sets are similar enough; neighbouring rows with the same centre hash it once."""
 
@@ -164,7 +174,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(docs.select("doc_id", signatures(width)("text").alias("s")).select("doc_id", "s.*"))
     nodes = stored(signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     found = stored(linked(nodes, docs, width, percent))
-    labels = components(found)
+    labels = stored(components(found))
+    rest = compared(across(nodes, labels, docs, width, percent), docs, width, percent)
+    labels = components(labels.toDF("a", "b").union(stored(rest)))
     classes = nodes.join(labels, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return (
         signed.select("doc_id", "n", "print")
@@ -187,6 +199,44 @@ def linked(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
     ranked = shared.join(company, "node")
     centres = ranked.groupBy("band").agg(F.max(F.struct("rank", (-F.col("node")).alias("node"))).alias("top"))
     pairs = shared.join(centres, "band").select("node", (-F.col("top.node")).alias("centre")).filter("node <> centre").distinct()
+    return compared(pairs, docs, width, percent)
+
+
+def across(nodes: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (node, centre) that may be similar, among nodes that share a bucket with another component.
+
+    With the shingles of every set in one order, rare ones first, the first
+    that two similar sets have in common stands near the start of both: so
+    many must follow it in each as they have in common. This leaves no similar
+    pair out, and a passage that thousands share stands too far back to pair
+    them. Shingles of one component only come first of all and pair nothing.
+    """
+    dealt = nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band"))
+    mixed_bands = dealt.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    apart = dealt.join(mixed_bands, "band").select("node", "component").distinct()
+    sets = apart.join(docs.withColumnRenamed("doc_id", "node"), "node").select("node", "component", shingle_sets(width)("text").alias("set"))
+    sets = stored(sets.withColumn("row", F.monotonically_increasing_id()))
+    spread = sets.select("row", "node", "component", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    common = spread.groupBy("shingle").agg(
+        F.count("*").alias("company"), F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
+    ).filter("low < high")
+    ordered = spread.join(common, "shingle").groupBy("row", "node", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("company", "shingle", "main"))).alias("shared")
+    )
+    left = F.col("n") - F.size("shared")  # shingles that come before the shared ones
+    starts = ordered.select("node", "component", "n", left.alias("before"), F.posexplode("shared").alias("at", "s"))
+    starts = starts.select("node", "component", "n", "s.shingle", (F.col("n") - F.col("before") - F.col("at")).alias("follow"), (F.col("component") != F.col("s.main")).alias("aside"))
+    starts = stored(starts.filter(f"100 * follow >= {percent} * n"))
+    small = starts.filter(f"{100 + percent} * follow >= {2 * percent} * n")
+    large = starts.select("shingle", *[F.col(c).alias(f"large_{c}") for c in ("node", "component", "n", "follow", "aside")])
+    fits = f"component <> large_component AND n <= large_n AND {percent} * large_n <= 100 * n AND {100 + percent} * least(follow, large_follow) >= {percent} * (n + large_n)"
+    # Most rows of a shingle may be of its main component: these are never matched with each other.
+    pairs = small.filter("aside").join(large, "shingle").union(small.filter("NOT aside").join(large.filter("large_aside"), "shingle"))
+    return pairs.filter(fits).select(F.least("node", "large_node").alias("node"), F.greatest("node", "large_node").alias("centre")).distinct()
+
+
+def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) of those pairs (node, centre) whose full sets are similar enough."""
     members = pairs.join(docs.withColumnRenamed("doc_id", "node"), "node")
     both = members.join(docs.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
     return both.select("node", "centre", "text", "centre_text").mapInPandas(confirmed(width, percent), "a long, b long")

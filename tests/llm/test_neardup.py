@@ -41,5 +41,17 @@ def test_classes(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in found if r["doc_id"]} == {i: len(shingled(t)) for i, t in texts.items()}
 
 
+def test_pairs_around_a_passage_that_all_share(spark):
+    passage = " ".join(f"p{i}" for i in range(87))
+    texts = {}
+    for pair in range(300):
+        both = " ".join(f"b{pair}x{i}" for i in range(5))
+        for side in (0, 1):
+            texts[2 * pair + side] = f"{passage} {both} " + " ".join(f"o{pair}x{side}x{i}" for i in range(9))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, WIDTH).collect()}
+    assert found == classes(texts) == {i: i - i % 2 for i in texts}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
