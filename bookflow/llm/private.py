@@ -71,31 +71,47 @@ def located(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
     return df.withColumns({k: matches(k) for k in patterns}).drop(*[f"{k}_sizes" for k in patterns])
 
 
-def base_spans() -> Column:
-    """Sorted spans (start, rank, kind, end) from the columns of matches; those that fail their check are dropped."""
-    spans = [
-        F.transform(F.filter(kind, lambda m: _passes(kind, m["match"])), lambda m: _span(m["start"], rank, m["end"]))
+def finds() -> Column:
+    """Sorted structs of span (start, rank, kind, end) and token from the columns of matches; those that fail their check are dropped."""
+    found = [
+        F.transform(
+            F.filter(kind, lambda m: _passes(kind, m["match"])),
+            lambda m: F.struct(_span(m["start"], rank, m["end"]).alias("span"), F.lower(m["match"]).alias("token")),
+        )
         for rank, kind in enumerate(PATTERNS)
     ]
-    return F.array_sort(F.concat(*spans))
+    return F.array_sort(F.concat(*found))
 
 
 def _span(start: Column, rank: int, end: Column) -> Column:
     return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(KINDS[rank]).alias("kind"), end.alias("end")).cast(SPAN)
 
 
-def identifiers() -> Column:
-    """The identifiers that have two words before them, with these, all in lower case."""
-    tokens = F.transform(
-        "identifier",
-        lambda m: F.struct(
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            F.lower(m["match"]).alias("token"),
-            F.lower(F.regexp_extract(F.right(m["before"], F.lit(REACH)), CONTEXT, 1)).alias("context"),
-        ),
-    )
-    return F.filter(tokens, lambda t: t["context"] != "")
+def with_tokens(df: DataFrame) -> DataFrame:
+    """Adds ``tokens``: finds as seeds and all other identifiers, each with the two words before it, in lower case.
+
+    Of finds that overlap, the first counts. The words are looked for in the
+    text since the last token.
+    """
+    item = lambda start, end, token, seed: F.struct(start.alias("start"), end.alias("end"), token.alias("token"), F.lit(seed).alias("seed"))
+    first = lambda f: ~F.exists("base", lambda s: (s < f["span"]) & (f["span"]["start"] < s["end"]))
+    unseen = lambda m: ~F.exists("base", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    seeds = F.transform(F.filter("finds", first), lambda f: item(f["span"]["start"], f["span"]["end"], f["token"], True))
+    others = F.transform(F.filter("identifier", unseen), lambda m: item(m["start"], m["end"], F.lower(m["match"]), False))
+    df = df.withColumn("items", F.array_sort(F.concat(seeds, others)))
+    # Blocks of the text are found at once by their number; a substring of the whole text is counted from its start.
+    df = df.withColumn("blocks", F.regexp_extract_all("clean", F.lit(f"(?s).{{1,{REACH}}}"), F.lit(0)))
+
+    def gap(t: Column, i: Column) -> Column:
+        size = t["start"] - F.coalesce(F.get("items", i - 1)["end"], F.lit(0))
+        block = F.floor(t["start"] / REACH).cast("int")
+        near = F.concat(F.coalesce(F.get("blocks", block - 1), F.lit("")), F.left(F.coalesce(F.get("blocks", block), F.lit("")), t["start"] % REACH))
+        return F.right(near, F.least(size, F.lit(REACH)))
+
+    df = df.withColumn("gaps", F.transform("items", gap))
+    words = lambda i: F.get("gaps", i)
+    tokens = F.transform("items", lambda t, i: t.withField("context", F.lower(F.regexp_extract(words(i), CONTEXT, 1))))
+    return df.withColumn("tokens", F.filter(tokens, lambda t: t["context"] != ""))
 
 
 def trusted_patterns(uses: DataFrame) -> DataFrame:
@@ -127,13 +143,14 @@ def with_spans(docs: DataFrame) -> DataFrame:
     none = F.array().cast(f"array<{SPAN}>")
     plain = rows.filter(~hit).select("row", none.alias("base"), none.alias("spans"))
     text = F.translate("row.text", MARK, FILL)
+    found = located(rows.filter(hit).withColumn("clean", text), "clean", PATTERNS | {"identifier": IDENTIFIER})
+    found = found.withColumn("finds", finds()).withColumn("base", F.transform("finds", lambda f: f["span"]))
     rich = stored(
-        located(rows.filter(hit).withColumn("clean", text), "clean", PATTERNS | {"identifier": IDENTIFIER})
-        .select("row", base_spans().alias("base"), identifiers().alias("tokens"))
+        with_tokens(found)
+        .select("row", "base", "tokens")
         .withColumn("id", F.monotonically_increasing_id())
     )
-    touches = F.exists("base", lambda s: (s["start"] < F.col("t.end")) & (F.col("t.start") < s["end"]))
-    uses = rich.select("id", "base", F.explode("tokens").alias("t")).select("id", "t.*", touches.alias("seed"))
+    uses = rich.select("id", F.explode("tokens").alias("t")).select("id", "t.*")
     known = trusted_patterns(uses.select("context", "token", "seed"))
     more = (
         uses.filter("NOT seed").join(known, "context")

@@ -53,3 +53,12 @@ def test_contexts_find_unseen_identifiers_and_redaction(spark):
     assert found[20]["text"] == "You can write to <other> today, not about item 1234567"
     assert found[21]["text"] is None and found[22]["text"] == "" and len(found) == 23
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_every_kind_of_find_teaches_its_context(spark):
+    letters = "abcdefghijkl"
+    rows = [f"Please call us on +1 (743) 555-38{i} soon" for i in range(10, 20)]
+    rows += [f"Please write to {a}nna@mail.example.com soon" for a in letters]
+    rows += ["Please call us on 0301234567 soon", "Please write to QX-77120 soon", "Please look at item 1234567 soon"]
+    found = [r["text"] for r in redact(spark.createDataFrame([(t,) for t in rows], "text string")).collect()]
+    assert {"Please call us on <other> soon", "Please write to <other> soon", "Please look at item 1234567 soon"} <= set(found)
