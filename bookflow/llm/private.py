@@ -28,6 +28,8 @@ KINDS = (*PATTERNS, "other")
 IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z0-9@._+-]{6})[A-Za-z@._+-]*+[0-9][A-Za-z0-9@._+-]*+"
 #: The words before an identifier are looked for in so many characters.
 REACH = 60
+#: What stands for the start of a text, an earlier identifier and text out of reach.
+START, TOKEN, CUT = "^ ^ ", "<id>", "... "
 CONTEXT = r"(\S+\s+\S+)[\s\"'(]*$"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -90,8 +92,8 @@ def _span(start: Column, rank: int, end: Column) -> Column:
 def with_tokens(df: DataFrame) -> DataFrame:
     """Adds ``tokens``: finds as seeds and all other identifiers, each with the two words before it, in lower case.
 
-    Of finds that overlap, the first counts. The words are looked for in the
-    text since the last token.
+    Of finds that overlap, the first counts. The words come from the whole
+    text, in which earlier tokens are one word each, and so is its start.
     """
     item = lambda start, end, token, seed: F.struct(start.alias("start"), end.alias("end"), token.alias("token"), F.lit(seed).alias("seed"))
     first = lambda f: ~F.exists("base", lambda s: (s < f["span"]) & (f["span"]["start"] < s["end"]))
@@ -106,10 +108,11 @@ def with_tokens(df: DataFrame) -> DataFrame:
         size = t["start"] - F.coalesce(F.get("items", i - 1)["end"], F.lit(0))
         block = F.floor(t["start"] / REACH).cast("int")
         near = F.concat(F.coalesce(F.get("blocks", block - 1), F.lit("")), F.left(F.coalesce(F.get("blocks", block), F.lit("")), t["start"] % REACH))
-        return F.right(near, F.least(size, F.lit(REACH)))
+        ahead = F.when(size > REACH, CUT).when(i == 0, START).otherwise(TOKEN)
+        return F.concat(ahead, F.right(near, F.least(size, F.lit(REACH))))
 
     df = df.withColumn("gaps", F.transform("items", gap))
-    words = lambda i: F.get("gaps", i)
+    words = lambda i: F.concat(F.coalesce(F.get("gaps", i - 1), F.lit("")), F.get("gaps", i))
     tokens = F.transform("items", lambda t, i: t.withField("context", F.lower(F.regexp_extract(words(i), CONTEXT, 1))))
     return df.withColumn("tokens", F.filter(tokens, lambda t: t["context"] != ""))
 

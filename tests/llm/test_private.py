@@ -62,3 +62,11 @@ def test_every_kind_of_find_teaches_its_context(spark):
     rows += ["Please call us on 0301234567 soon", "Please write to QX-77120 soon", "Please look at item 1234567 soon"]
     found = [r["text"] for r in redact(spark.createDataFrame([(t,) for t in rows], "text string")).collect()]
     assert {"Please call us on <other> soon", "Please write to <other> soon", "Please look at item 1234567 soon"} <= set(found)
+
+
+def test_later_entries_of_a_list_and_starts_of_texts_have_contexts(spark):
+    rows = [f"my phone: +1 (743) 555-38{i} fax: +1 (743) 555-48{i}" for i in range(10, 20)]
+    rows += [f"Mail: {a}nna@mail.example.com" for a in "abcdefghijkl"]
+    rows += ["my phone: 0301234567 fax: 0301234568", "Mail: QX-77120"]
+    found = [r["text"] for r in redact(spark.createDataFrame([(t,) for t in rows], "text string")).collect()]
+    assert {"my phone: <other> fax: <other>", "Mail: <other>"} <= set(found)
