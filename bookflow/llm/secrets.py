@@ -1,9 +1,9 @@
 """Secret scans: fixed patterns, and a conditional random field for what they miss.
 
-Tokens that could be a secret (long, with a digit) are tagged as the beginning
-of a secret, its inside or neither, from their shape, the words before and
-after them and the look of the whole file. All other tokens are fixed as
-neither, so that the best tags of a text are found run by run.
+Tokens that are as long as the shortest value of the fixed patterns are tagged
+as the beginning of a secret, its inside or neither, from their shape, the
+words before and after them and the look of the whole file. Shorter tokens are
+fixed as neither, so that the best tags of a text are found run by run.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,15 +36,14 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "tagged")
 KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api")
-DIGIT = re.compile(rb"[0-9]")
 TOKEN = re.compile(rb"""[^\s"'`,;<>(){}\[\]]+""")
-LEAST_TOKEN = 12
+LEAST_TOKEN = 8
 INNER = bytes(range(0x80, 0xC0))
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURES = 4096
-#: The field is fitted on at most this many documents, picked by hash among those of at most SAMPLE_BYTES with a
-#: candidate token.
+#: The field is fitted on at most this many documents, picked by hash among those of at most SAMPLE_BYTES in which the
+#: fixed patterns may find something, or with a long token from a digit on.
 SAMPLE_DOCS, SAMPLE_BYTES, EPOCHS, RATE, DECAY = 2000, 20_000, 6, 0.2, 1e-4
 
 Span = tuple[int, int, int]  # start, rank of the kind, end, in bytes
@@ -62,19 +62,17 @@ def base_spans(text: bytes) -> list[Span]:
 
 def candidate_runs(text: bytes) -> Iterator[list[tuple[int, int, list[int]]]]:
     """Runs of neighbouring tokens that may be secrets: start, end and feature numbers of each."""
-    if not DIGIT.search(text):
-        return
     tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
     marks = len(text) - len(text.translate(None, b"={};_\"'"))
-    file_feature = f"file {min(3, 40 * marks // (len(text) + 1))}"
+    file_feature = str(min(3, 40 * marks // (len(text) + 1)))
     run: list[tuple[int, int, list[int]]] = []
     for i, (start, end) in enumerate(tokens):
-        token = text[start:end]
-        if end - start < LEAST_TOKEN or not DIGIT.search(token):
+        if end - start < LEAST_TOKEN:
             if run:
                 yield run
             run = []
             continue
+        token = text[start:end]
         near = [text[a:b].lower() for a, b in (tokens[i - 1] if i else (0, 0), tokens[i + 1] if i + 1 < len(tokens) else (0, 0))]
         before = text[max(0, start - 3) : start].strip()
         run.append((start, end, _features(token, near, before, tokens, i, text, file_feature)))
@@ -82,28 +80,37 @@ def candidate_runs(text: bytes) -> Iterator[list[tuple[int, int, list[int]]]]:
         yield run
 
 
-def _features(token: bytes, near: list[bytes], before: bytes, tokens: list, i: int, text: bytes, file_feature: str) -> list[int]:
+@lru_cache(100_000)
+def _feature(name: str, value: bytes | str) -> int:
+    return zlib.crc32(f"{name} {value!r}".encode() if isinstance(value, bytes) else f"{name} {value}".encode()) % FEATURES
+
+
+@lru_cache(100_000)
+def _shape(token: bytes) -> list[int]:
     kinds = "".join(
         letter for letter, chars in (("a", b"ghijklmnopqrstuvwxyz"), ("h", b"abcdef"), ("A", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("p", b".@:/()+"), ("_", b"-_="))
         if len(token.translate(None, chars)) < len(token)
     )
     digits = len(token) - len(token.translate(None, b"0123456789"))
-    earlier = text[slice(*tokens[i - 2])].lower() if i > 1 else b""
     names = [
         "any",
         f"kinds {kinds}",
         f"length {min(len(token) // 8, 8)}",
         f"digits {4 * digits // len(token)} {kinds}",
         f"variety {min(len(set(token)) // 4, 6)}",
-        f"before {before!r}",
-        f"last {near[0]!r}",
-        f"last but one {earlier!r}",
-        f"next {near[1]!r}",
-        file_feature,
     ]
     return [zlib.crc32(name.encode()) % FEATURES for name in names]
 
 
+def _features(token: bytes, near: list[bytes], before: bytes, tokens: list, i: int, text: bytes, file_feature: str) -> list[int]:
+    earlier = text[slice(*tokens[i - 2])].lower() if i > 1 else b""
+    around = (("before", before), ("last", near[0]), ("last but one", earlier), ("next", near[1]))
+    # Very long tokens are not remembered, as they would fill the memory.
+    shape = _shape if len(token) <= 100 else _shape.__wrapped__
+    known = [(_feature if len(value) <= 100 else _feature.__wrapped__)(name, value) for name, value in around]
+    return [*shape(token), *known, _feature("file", file_feature)]
+
+
 class TokenTagger:
     """A linear-chain conditional random field over the three tags."""
 
@@ -113,13 +120,15 @@ class TokenTagger:
         self.moves[OUTSIDE, INSIDE] = -1e9  # an inside needs a beginning
 
     def scores(self, run: list[tuple[int, int, list[int]]]) -> np.ndarray:
-        scores = np.array([self.weights[features].sum(axis=0) for _, _, features in run])
+        scores = self.weights[[features for _, _, features in run]].sum(axis=1)
         scores[0, INSIDE] = -1e9
         return scores
 
     def tags(self, run: list[tuple[int, int, list[int]]]) -> list[int]:
         """The best tags, by Viterbi."""
         scores = self.scores(run)
+        if len(run) == 1:
+            return [int(scores[0].argmax())]
         best, back = scores[0], []
         for row in scores[1:]:
             ways = best[:, None] + self.moves
@@ -196,7 +205,7 @@ def secrets_in(text: Column, sample: DataFrame) -> Column:
     texts = (
         sample.filter(F.octet_length("text") <= SAMPLE_BYTES)
         .select(F.col("text").cast("binary").alias("text"))
-        .filter(F.col("text").cast("string").rlike(f"[0-9][^\\s]{{{LEAST_TOKEN - 1}}}"))
+        .filter(F.col("text").cast("string").rlike(r"[0-9]\S{11}|AKIA|(?i:password|passwd|secret|token|api_?key)"))
         .orderBy(F.xxhash64("text"))
         .limit(SAMPLE_DOCS)
     )

@@ -40,5 +40,13 @@ def test_tags_find_secrets_without_a_keyword(spark):
     assert [r["spans"] for r in rows[80:]] == ["tagged:13:37", "", "", "", ""]
 
 
+def test_tags_find_short_secrets_without_a_digit(spark):
+    draw = random.Random(3)
+    value = lambda: "".join(draw.choice("bcdfghjkmpqrstvwxz") for _ in range(9))
+    known = spark.createDataFrame([(f'set token = "{value()}" here and mail to somebody tomorrow',) for _ in range(80)], "text string")
+    texts = spark.createDataFrame([(f'set it to = "{value()}" here',), ("mail to somebody tomorrow",)], "text string")
+    assert [r["f"]["spans"] for r in texts.select(secrets_in(F.col("text"), known).alias("f")).collect()] == ["tagged:13:22", ""]
+
+
 def test_nothing_to_learn_from():
     assert not fitted([]).weights.any()
