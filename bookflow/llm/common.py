@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookflow.session import checkpoint_dir
@@ -30,6 +30,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a column ``name`` that counts its rows from 0 without a gap, partition after partition."""
+    rows = stored(df.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, 33)
+    sizes = rows.groupBy(partition.alias("partition")).count()  # one row per partition
+    before = F.coalesce(F.sum("count").over(Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.select("partition", before.alias("before"))
+    at = F.col("before") + F.col(name).bitwiseAND(2**33 - 1)
+    return rows.join(F.broadcast(sizes), partition == sizes["partition"]).withColumn(name, at).drop("partition", "before")
+
+
 def packed(df: DataFrame) -> DataFrame:
     """All columns of ``df`` in one struct ``row``, so that added columns can't clash with them."""
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"))
