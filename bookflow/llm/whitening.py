@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -38,8 +39,9 @@ class Fit(NamedTuple):
 
 def block_matrix(rows: DataFrame, n: int, width: int) -> BlockMatrix:
     """Rows (at, vector), counted from 0, as blocks."""
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select("at", array_to_vector("vector").alias("vector")), "vector")
-    return IndexedRowMatrix(vectors, n, width).toBlockMatrix(BLOCK, BLOCK)
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(F.col("at").cast("long"), array_to_vector("vector").alias("vector")), "vector")
+    # products read their blocks several times
+    return IndexedRowMatrix(vectors, n, width).toBlockMatrix(BLOCK, BLOCK).persist(StorageLevel.DISK_ONLY)
 
 
 def scatter(rows: BlockMatrix) -> np.ndarray:
@@ -77,8 +79,7 @@ def whiten(vectors: DataFrame, components: int) -> tuple[DataFrame, Fit]:
     if not len(order):
         return empty, Fit(n, sums, total, np.zeros(0), 0.0)
     scaled = directions[:, order] / np.sqrt(variances[order])
-    spark = vectors.sparkSession
-    projection = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(scaled)], "at long, vector array<double>")
+    projection = vectors.sparkSession.range(1).select(F.posexplode(F.lit(scaled.tolist())).alias("at", "vector"))
     product = centred.multiply(block_matrix(projection, width, len(order))).toIndexedRowMatrix()
     projected = callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model).toDF("at", "vector")
     projected = stored(projected.select("at", vector_to_array("vector").alias("vector")))
