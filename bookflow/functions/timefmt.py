@@ -40,12 +40,14 @@ def epoch_millis(c: Column | str) -> Column:
     return F.floor(epoch_micros(c) / F.lit(1000)).cast("long")
 
 
-def ntz(value: dt.datetime | str) -> Column:
-    """A literal wall-clock timestamp.
+def ntz(value: dt.datetime | str | Column) -> Column:
+    """A literal wall-clock timestamp, or the given column.
 
     Built from its text, so neither the Python process zone nor the session
     zone can shift it.
     """
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")

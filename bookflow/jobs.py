@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .operators import (
     admission,
     audit,
+    demand,
     files,
     migrate,
     replay,
@@ -29,10 +30,10 @@ from .operators import (
     usage,
     validate,
 )
-from .plans import intake, maintenance, startup
+from .plans import intake, maintenance, rebuild, startup
 from .session import checkpoint_dir
 from .streaming import intake as stream_intake
-from .streaming import live, rate_limits
+from .streaming import live, rate_limits, state
 from .sources import export, sinks
 from .sources.tables import read_table, table_path, table_row_counts
 
@@ -331,11 +332,18 @@ def screen_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_attachments(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                       provider: str = "local", prefix: str = files.DEFAULT_S3_PREFIX,
                       out_dir: str | None = None) -> DataFrame:
-    """Storage keys for accepted uploads; with ``out_dir`` the bodies are written under their keys."""
+    """Storage keys for accepted uploads; with ``out_dir`` each body is written under its key, in the subfolder ``files``.
+
+    The keys are stored in ``out_dir`` before any body. A run that repeats a
+    failed one with the same folder goes on with these keys.
+    """
     reqs = _request_tables(spark, tables_dir)
     stored = files.store_attachments(*reqs, as_of, provider=provider, prefix=prefix)
     if out_dir is not None:
-        files.write_file_bodies(files.file_bodies(*reqs, stored, as_of), out_dir)
+        keys = f"{out_dir.rstrip('/')}/file_keys"
+        state.write_snapshot(spark, keys, 0, {"keys": stored})
+        stored = state.read_snapshot(spark, state.latest(spark, keys), "keys")
+        files.write_objects(files.file_bodies(*reqs, stored), f"{out_dir.rstrip('/')}/files")
     return stored
 
 
@@ -428,6 +436,28 @@ def append_accepted(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
     return p_new.select(*cols).unionByName(s_new.select(*cols)).unionByName(c_new.select(*cols))
 
 
+def rebuild_bookings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bookings rebuilt from the submission logs, as first stored (the three booking tables with out_dir)."""
+    rows, tables = rebuild.rebuild_bookings(spark, *_request_tables(spark, tables_dir))
+    _write(out_dir, tables)
+    return rows
+
+
+def refusal_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused submissions per form, week and first failing rule, judged as on arrival."""
+    return demand.refusal_reasons(spark, *_request_tables(spark, tables_dir))
+
+
+def slot_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which weekdays and times are asked for on each machine, and how often they are granted."""
+    return demand.slot_demand(spark, _t(spark, tables_dir, "slot_requests"))
+
+
+def team_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions, refusals and completed jobs per course stream and team."""
+    return demand.team_activity(spark, *_request_tables(spark, tables_dir), *_booking_tables(spark, tables_dir))
+
+
 def print_intake_batch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Batch form of print_intake."""
     return intake.print_intake(_t(spark, tables_dir, "print_requests"), _t(spark, tables_dir, "bookings"), as_of)["outcomes"]

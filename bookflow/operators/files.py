@@ -10,12 +10,15 @@ beyond its three parts.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..functions.text import extension, mime_or_default, provider_or_local, safe_name
-from ..functions.timefmt import epoch_millis, ntz
+from ..functions.timefmt import ISO_DATE, epoch_millis, fmt, ntz
 
 MAX_UPLOAD_BYTES = 100 * 1024 * 1024
 
@@ -81,16 +84,6 @@ def screen_attachments(print_requests: DataFrame, slot_requests: DataFrame, cnc_
 
 # ---- storage keys ------------------------------------------------------------------------
 
-def stable_uuid4(*parts: Column) -> Column:
-    """A version-4-shaped UUID derived from a hash of the request key, so a retried run reuses it."""
-    h = F.sha2(F.concat_ws("\u0001", *[p.cast("string") for p in parts]), 256)
-    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, F.lit(1))
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
-        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12),
-    )
-
-
 def store_attachments(
     print_requests: DataFrame,
     slot_requests: DataFrame,
@@ -101,7 +94,8 @@ def store_attachments(
 ) -> DataFrame:
     """Storage key, safe download name and content type for every upload that passes screening.
 
-    Keys are '<ms>-<uuid><extension>', under '<prefix>/<UTC date>/' for object storage.
+    Keys are '<ms>-<uuid><extension>', under '<prefix>/<UTC date>/' for object
+    storage. The UUIDs are random, so store the result before using it twice.
     """
     parts = upload_parts(print_requests, slot_requests, cnc_requests)
     ext = extension(F.col("upload.name"))
@@ -109,39 +103,45 @@ def store_attachments(
     ok = parts.withColumn("_ext", ext).filter(err.isNull())
     return ok.select(
         "kind", "seq", "part",
-        *stored_file(F.col("kind"), F.col("part"), F.col("upload"), as_of, provider, prefix=prefix),
+        *stored_file(F.col("upload"), as_of, provider, prefix=prefix),
         F.lit(provider).alias("storage_provider"),
     ).select("kind", "seq", "part", "file_original_name", "file_mime", "file_size", "storage_provider", "file_path")
 
 
-def stored_file(kind: Column, part: Column, upload: Column, as_of: dt.datetime, provider: str, group: str = "",
+def stored_file(upload: Column, as_of: dt.datetime | Column, provider: str, group: str = "",
                 prefix: str = DEFAULT_S3_PREFIX) -> list[Column]:
-    """The four columns of a stored upload (of column ``seq``), NULL without one; ``group`` goes before their names."""
-    key = F.concat(epoch_millis(ntz(as_of)).cast("string"), F.lit("-"),
-                   stable_uuid4(kind, F.col("seq"), part), extension(upload["name"]))
+    """The four columns of a stored upload, NULL without one; ``group`` goes before their names."""
+    moment = ntz(as_of)
+    key = F.concat(epoch_millis(moment).cast("string"), F.lit("-"), F.uuid(), extension(upload["name"]))
     if provider == "s3":
-        clean = prefix.strip("/")
-        key = F.concat(F.lit(f"{clean}/{as_of.date().isoformat()}/"), key)
+        key = F.concat(F.lit(f"{prefix.strip('/')}/"), fmt(moment, ISO_DATE), F.lit("/"), key)
     values = {"path": key, "original_name": safe_name(upload["name"]), "size": upload["size"],
               "mime": mime_or_default(upload["mime"])}
     return [F.when(upload.isNotNull(), v).alias(f"{group}file_{name}") for name, v in values.items()]
 
 
-def file_bodies(print_requests: DataFrame, slot_requests: DataFrame, cnc_requests: DataFrame,
-                stored: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Stored keys with the uploaded bytes, ready to be written partitioned by storage date."""
-    parts = upload_parts(print_requests, slot_requests, cnc_requests).select(
-        "kind", "seq", "part", F.col("upload.head").alias("content")
-    )
-    return stored.join(parts, ["kind", "seq", "part"]).select(
-        "storage_provider", "file_path", "content", F.lit(as_of.date()).alias("stored_on")
-    )
+def file_bodies(print_requests: DataFrame, slot_requests: DataFrame, cnc_requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The uploaded bytes of every stored key: file_path, content."""
+    parts = upload_parts(print_requests, slot_requests, cnc_requests).select("kind", "seq", "part", F.col("upload.head").alias("content"))
+    return stored.join(parts, ["kind", "seq", "part"]).select("file_path", "content")
+
+
+def write_objects(bodies: DataFrame, folder: str) -> None:
+    """Write every body as an object of its own, named by its file_path, below ``folder``.
+
+    Tasks write side by side. ``folder`` is a path or an address that Arrow
+    can open (s3, gs, hdfs). A task that runs again writes the same objects.
+    """
 
+    def write(rows: Iterator[Row]) -> None:
+        system, base = pyarrow.fs.FileSystem.from_uri(folder)
+        for row in rows:
+            path = f"{base.rstrip('/')}/{row.file_path}"
+            system.create_dir(posixpath.dirname(path), recursive=True)
+            with system.open_output_stream(path) as out:
+                out.write(row.content or b"")
 
-def write_file_bodies(bodies: DataFrame, out_dir: str) -> str:
-    path = f"{out_dir.rstrip('/')}/file_bodies.parquet"
-    bodies.write.mode("errorifexists").partitionBy("stored_on").parquet(path)
-    return path
+    bodies.foreachPartition(write)
 
 
 # ---- references ---------------------------------------------------------------------------

@@ -168,7 +168,7 @@ def parse_slot_fields(date_text: Column, time_text: Column) -> dict[str, Column]
     }
 
 
-def hours_flags(p: dict[str, Column], as_of: dt.datetime, hours=OPENING_HOURS) -> tuple[Column, Column]:
+def hours_flags(p: dict[str, Column], as_of: dt.datetime | Column, hours=OPENING_HOURS) -> tuple[Column, Column]:
     """(in_hours, not_past) for parsed slot fields."""
     mins = p["hour"] * 60 + p["minute"]
     in_hours = (

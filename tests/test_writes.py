@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookflow import jobs
-from bookflow.operators import migrate
+from bookflow.operators import files, migrate
 from bookflow.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 7, 7)
@@ -70,8 +70,17 @@ def test_append_and_store_write(spark, small, scratch):
     assert _read(spark, out, "bookings").count() == read_table(spark, small, "bookings").count() + per_kind.get("print", 0)
     store = os.path.join(scratch, "store")
     stored = jobs.store_attachments(spark, small, as_of=as_of, out_dir=store)
-    bodies = spark.read.parquet(os.path.join(store, "file_bodies.parquet"))
-    assert bodies.count() == stored.count() and bodies.select("file_path").distinct().count() == stored.count()
+    parts = {(r["kind"], r["seq"], r["part"]): r["upload"]["head"] for r in files.upload_parts(
+        *[read_table(spark, small, f"{form}_requests") for form in ("print", "slot", "cnc")]).collect()}
+    keys = {r["file_path"]: parts[r["kind"], r["seq"], r["part"]] for r in stored.collect()}
+    assert len(keys) == stored.count() > 0
+    for path, content in keys.items():
+        with open(os.path.join(store, "files", path), "rb") as body:
+            assert body.read() == (content or b"")
+    # a run that repeats this one goes on with the keys drawn before
+    again = jobs.store_attachments(spark, small, as_of=as_of, out_dir=store)
+    assert {r["file_path"] for r in again.collect()} == set(keys)
+    assert {r["file_path"] for r in jobs.store_attachments(spark, small, as_of=as_of).collect()}.isdisjoint(keys)
 
 
 def test_dashboard_json_document(spark, small, scratch):
