@@ -295,9 +295,10 @@ def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_printers(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
-    """Insert-if-absent load of a printer list by label."""
-    out = settings.load_printers(spark, _t(spark, tables_dir, "printers"), **params)
+def load_printers(spark: SparkSession, tables_dir: str, prefix: str = "", name: str = "Printer", spec: str = "",
+                  n: int = 18, out_dir: str | None = None) -> DataFrame:
+    """Insert-if-absent load of printers labelled ``prefix`` and a number from 01 to ``n``."""
+    out = settings.load_printers(spark, _t(spark, tables_dir, "printers"), prefix, name, spec, n)
     _write(out_dir, {"printers": out})
     return out
 

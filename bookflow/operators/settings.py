@@ -13,12 +13,6 @@ from .ids import max_id, sequential_ids
 # Seeded setting: the CNC operator-live flag starts off.
 SEED_SETTINGS = [("cnc_live", "false")]
 
-# Printer fleet loaded at start-up: 'MECH EK01'..'MECH EK18', all the same model.
-PRINTER_LABEL_PREFIX = "MECH EK"
-PRINTER_NAME = "Bambu P1S"
-PRINTER_SPEC = "256×256×256mm · 0.4mm"
-PRINTER_COUNT = 18
-
 
 def upsert_settings(spark: SparkSession, changes: DataFrame, as_of: dt.datetime, seeds=SEED_SETTINGS) -> DataFrame:
     """Fold a change feed into a key/value table: the highest seq per key wins.
@@ -39,14 +33,7 @@ def upsert_settings(spark: SparkSession, changes: DataFrame, as_of: dt.datetime,
     return latest.unionByName(missing)
 
 
-def load_printers(
-    spark: SparkSession,
-    printers: DataFrame,
-    prefix: str = PRINTER_LABEL_PREFIX,
-    name: str = PRINTER_NAME,
-    spec: str = PRINTER_SPEC,
-    n: int = PRINTER_COUNT,
-) -> DataFrame:
+def load_printers(spark: SparkSession, printers: DataFrame, prefix: str, name: str, spec: str, n: int = 18) -> DataFrame:
     """Insert-if-absent load of labels prefix01..prefixNN; existing printers stay untouched."""
     incoming = spark.range(1, n + 1).select(
         F.col("id").alias("_n"), F.format_string("%s%02d", F.lit(prefix), F.col("id")).alias("label")
@@ -68,16 +55,3 @@ UNION ALL
 SELECT 'cnc_live', 'false', TIMESTAMP '2025-07-07 00:00:00'
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE key = 'cnc_live')
 """
-
-LOAD_PRINTERS_SQL = """
-WITH incoming AS (
-  SELECT i AS n, 'MECH EK' || lpad(CAST(i AS VARCHAR), 2, '0') AS label FROM range(1, 19) r(i)
-), absent AS (
-  SELECT n, label FROM incoming WHERE label NOT IN (SELECT label FROM printers)
-)
-SELECT id, name, label, spec, status FROM printers
-UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM printers) + row_number() OVER (ORDER BY n),
-       'Bambu P1S', label, '256×256×256mm · 0.4mm', 'available'
-FROM absent
-"""

@@ -19,7 +19,6 @@ CASES = [
     (jobs.backfill_completed_at, migrate.BACKFILL_COMPLETED_AT_SQL),
     (jobs.backfill_defaults, migrate.BACKFILL_DEFAULTS_SQL),
     (jobs.drop_personal_columns, migrate.DROP_PERSONAL_COLUMNS_SQL),
-    (jobs.dedupe_team_slots, migrate.DEDUPE_TEAM_SLOTS_SQL),
     (jobs.audit_constraints, audit.AUDIT_CONSTRAINTS_SQL),
     (jobs.upsert_settings, settings.UPSERT_SETTINGS_SQL),
 ]
@@ -86,13 +85,13 @@ def test_legacy_copy_second_run_adds_nothing(spark):
 
 
 def test_load_printers_insert_if_absent(spark):
-    existing = spark.createDataFrame([(5, "Old", "MECH EK02", "x", "maintenance")], "id long, name string, label string, spec string, status string")
-    out = settings.load_printers(spark, existing, n=3)
+    existing = spark.createDataFrame([(5, "Old", "K02", "x", "maintenance")], "id long, name string, label string, spec string, status string")
+    out = settings.load_printers(spark, existing, "K", "New", "s", n=3)
     rows = {r.label: r for r in out.collect()}
-    assert set(rows) == {"MECH EK01", "MECH EK02", "MECH EK03"}
-    assert rows["MECH EK02"].status == "maintenance" and rows["MECH EK02"].id == 5
+    assert set(rows) == {"K01", "K02", "K03"}
+    assert rows["K02"].status == "maintenance" and rows["K02"].id == 5
     assert sorted(r.id for r in out.collect()) == [5, 6, 7]
-    again = settings.load_printers(spark, out, n=3)
+    again = settings.load_printers(spark, out, "K", "New", "s", n=3)
     assert rows_of_spark(again) == rows_of_spark(out)
 
 

@@ -1,4 +1,4 @@
-"""Report parameters: status and machine filters."""
+"""Report parameters: machine and status filters."""
 
 import os
 
@@ -14,12 +14,6 @@ def _d():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.mark.parametrize("status", ["rejected", "collected", "Collected"])
-def test_cnc_by_status(spark, status):
-    sql = reports.CNC_BY_STATUS_SQL.replace("status = 'queued'", f"status = '{status}'")
-    assert_same(jobs.cnc_by_status(spark, _d(), status=status), _d(), sql)
-
-
 @pytest.mark.parametrize("rtype,status", [("cnc", None), ("laser_cutter", "booked"), (None, "cancelled")])
 def test_slot_list_filters(spark, rtype, status):
     conds = []

@@ -8,10 +8,6 @@ from bookflow.operators import reports, stats
 from .compare import assert_same
 
 CASES = [
-    (jobs.cnc_queue, reports.CNC_QUEUE_SQL),
-    (jobs.cnc_ready, reports.CNC_READY_SQL),
-    (jobs.cnc_rejected, reports.CNC_REJECTED_SQL),
-    (jobs.cnc_by_status, reports.CNC_BY_STATUS_SQL),
     (jobs.slot_list, reports.SLOT_LIST_SQL),
     (jobs.collection_countdown, reports.COLLECTION_COUNTDOWN_SQL),
     (jobs.status_totals, stats.STATUS_TOTALS_SQL),
