@@ -119,7 +119,11 @@ def replay_prints(commands: DataFrame, bookings: DataFrame, printers: DataFrame)
     )
     runs = asof_lookup(runs, usable, ["job"], "pos", "seq", [], "_end", "next")
     maint = events.filter(F.col("action") == "maintenance").select(F.col("printer_id").alias("held"), "seq", "reason")
-    runs = asof_lookup(runs.filter(F.col("held").isNotNull()), maint, ["held"], "pos", "seq", ["reason"], "_m", "next")
+    # all jobs that a printer held from the start share its first maintenance, so they need no look at its events
+    first_maint = maint.groupBy("held").agg(F.min(F.struct(F.col("seq").alias("pos"), "reason")).alias("_m"))
+    held_first = runs.filter(F.col("pos") == BEFORE_ALL).join(first_maint, "held")
+    later = runs.filter((F.col("pos") != BEFORE_ALL) & F.col("held").isNotNull())
+    runs = asof_lookup(later, maint, ["held"], "pos", "seq", ["reason"], "_m", "next").unionByName(held_first)
     hits = runs.filter(F.col("_m").isNotNull() & (F.col("_end").isNull() | (F.col("_m.pos") < F.col("_end.pos"))))
     x_maint = hits.groupBy("job").agg(F.min(F.struct(F.col("_m.pos").alias("seq"), F.col("_m.reason").alias("reason")))
                                       .alias("x_maint")).checkpoint(eager=True)

@@ -202,3 +202,24 @@ def test_snapshot_store_ignores_interrupted_attempts(spark, scratch):
     state.write_snapshot(spark, root, 1, {"t": spark.createDataFrame([(4,)], "x int")})
     assert [r.x for r in state.read_snapshot(spark, state.latest(spark, root), "t").collect()] == [4]
     assert [r.x for r in state.read_snapshot(spark, state.latest(spark, root, before=1), "t").collect()] == [2]
+
+
+def test_batches_write_only_what_changed(spark, scratch, small, monkeypatch):
+    """Ten commands change at most ten jobs; gathering all changes now and then alters nothing."""
+    monkeypatch.setattr(live, "COMPACT_EVERY", 2)
+    tables = {n: read_table(spark, small, n) for n in live.STATE_TABLES}
+    cmds = read_table(spark, small, "commands").dropDuplicates(["seq"]).filter("kind <> 'printer'").orderBy("seq").limit(60).checkpoint()
+    root, as_of = os.path.join(scratch, "state"), dt.datetime(2025, 7, 7)
+    seqs = sorted(r.seq for r in cmds.collect())
+    for batch in range(6):
+        mine = cmds.filter(F.col("seq").isin(seqs[batch * 10 : batch * 10 + 10]))
+        live.apply_commands(spark, mine, batch, root, tables, as_of)
+        path = live.state.committed_attempts(spark, root)[batch].removeprefix("file:")
+        named = {(r.kind, r.id) for r in mine.collect()}
+        assert {(r.kind, r.id) for r in spark.read.parquet(f"{path}/changes").collect()} <= named
+        assert os.path.isdir(f"{path}/compacted") == (batch in (2, 5))
+    want = replay.live_queue(cmds, tables["bookings"], tables["cnc_bookings"], tables["slot_bookings"], tables["printers"])
+    assert rows_of_spark(live.live_state(spark, root, tables)) == rows_of_spark(want)
+    current = live.current_tables(spark, root, tables)
+    boards = live.reports.boards(current["bookings"], current["cnc_bookings"], current["printers"])
+    assert rows_of_spark(live.live_boards(spark, root, tables)) == rows_of_spark(boards)
