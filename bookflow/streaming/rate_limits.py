@@ -9,12 +9,11 @@ Three limits apply per client (the network address):
 Windows are tumbling and aligned to multiples of their length since the
 epoch. Rows identical in every column are counted once.
 
-The stream keys each classified request by its 5-minute event-time bucket
-(the greatest common divisor of the window lengths) and its full row, which
-removes copies with one stateful aggregation. Buckets carry a watermark, so
-state is dropped once rows can no longer be late. Each micro-batch appends
-the rows it saw for the first time; the final windows count distinct rows,
-so a micro-batch replayed after a restart changes nothing.
+The stream drops copies in its state store: a request is remembered until rows
+of its time can no longer arrive. Each micro-batch then counts the requests it
+saw for the first time and commits these counts once per batch id, so a
+micro-batch that runs again after a restart changes nothing. A window's total
+is the sum of its counts over all batches.
 """
 
 from __future__ import annotations
@@ -27,14 +26,16 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import epoch_micros
 from ..session import checkpoint_dir
 from ..sources.tables import REQUEST_LOG
+from . import state
 from .sources import read_parquet_stream
 
 # (class, window minutes, limit)
 LIMITS = [("api", 15, 1200), ("submit", 10, 60), ("login", 15, 25)]
 SUBMIT_PATHS = ["/api/bookings", "/api/slots", "/api/cnc"]
 LOGIN_PATH = "/api/admin/login"
-BUCKET_MINUTES = 5
 LATE_ALLOWANCE = "3 hours"
+COUNTS_SCHEMA = ("client string, limit_class string, window_start timestamp_ntz, window_end timestamp_ntz, "
+                 "request_count bigint")
 
 
 def route(path: Column) -> Column:
@@ -42,8 +43,8 @@ def route(path: Column) -> Column:
     return F.split(path, "\\?", 2)[0]
 
 
-def classes(log: DataFrame) -> DataFrame:
-    """One row per request and limit class it counts in: ts, client, limit_class."""
+def limit_classes() -> Column:
+    """The limit classes a request counts in, as an array."""
     p = route(F.col("path"))
     post = F.col("method") == "POST"
     conds = {
@@ -51,8 +52,7 @@ def classes(log: DataFrame) -> DataFrame:
         "submit": post & p.isin(SUBMIT_PATHS),
         "login": post & (p == LOGIN_PATH) & (F.col("status_code") >= 400),
     }
-    tagged = F.array(*[F.when(conds[name], F.lit(name)) for name, _, _ in LIMITS])
-    return log.select("ts", "client", F.explode(F.array_compact(tagged)).alias("limit_class"))
+    return F.array_compact(F.array(*[F.when(conds[name], F.lit(name)) for name, _, _ in LIMITS]))
 
 
 def _window_bounds(minutes_col: Column) -> tuple[Column, Column]:
@@ -67,20 +67,24 @@ def _limits_df(spark: SparkSession, limits=LIMITS) -> DataFrame:
     return F.broadcast(spark.createDataFrame(limits, "limit_class string, minutes int, max_requests int"))
 
 
-def over_limit(counts: DataFrame) -> DataFrame:
-    return counts.filter(F.col("request_count") > F.col("max_requests")).select(
+def window_counts(log: DataFrame, limits=LIMITS) -> DataFrame:
+    """Requests per client, class and window; every row counts."""
+    rows = log.select("ts", "client", F.explode(limit_classes()).alias("limit_class"))
+    rows = rows.join(_limits_df(log.sparkSession, limits), "limit_class")
+    start, end = _window_bounds(F.col("minutes"))
+    return rows.groupBy("client", "limit_class", start.alias("window_start"), end.alias("window_end")).agg(
+        F.count(F.lit(1)).alias("request_count"))
+
+
+def over_limit(counts: DataFrame, limits=LIMITS) -> DataFrame:
+    return counts.join(_limits_df(counts.sparkSession, limits), "limit_class").filter("request_count > max_requests").select(
         "client", "limit_class", "window_start", "window_end", "request_count"
     )
 
 
 def rate_limit_audit(spark: SparkSession, log: DataFrame, limits=LIMITS) -> DataFrame:
     """Batch form: clients, classes and windows with more requests than the limit."""
-    rows = classes(log.dropDuplicates()).join(_limits_df(spark, limits), "limit_class")
-    start, end = _window_bounds(F.col("minutes"))
-    counts = rows.groupBy("client", "limit_class", start.alias("window_start"), end.alias("window_end"), "max_requests").agg(
-        F.count(F.lit(1)).alias("request_count")
-    )
-    return over_limit(counts)
+    return over_limit(window_counts(log.dropDuplicates(), limits), limits)
 
 
 # ---- streaming -----------------------------------------------------------------------------
@@ -89,52 +93,37 @@ def start_rate_limit_stream(spark: SparkSession, source: str, sink: str, checkpo
                             late: str = LATE_ALLOWANCE, max_files_per_trigger: int | None = None):
     """Start the streaming audit over the Parquet request log at ``source``.
 
-    Distinct classified requests are appended to ``sink`` (Parquet) as their
-    5-minute buckets update; restart with the same ``checkpoint`` to resume.
-    Returns the StreamingQuery (trigger: available now).
+    Each micro-batch commits its counts to ``sink``; restart with the same
+    ``checkpoint`` and ``sink`` to resume. Returns the StreamingQuery
+    (trigger: available now).
     """
     raw = read_parquet_stream(spark, source, REQUEST_LOG, max_files_per_trigger)
-    events = raw.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", late)
-    p = route(F.col("path"))
-    post = F.col("method") == "POST"
-    conds = {
-        "api": (p == "/api") | p.startswith("/api/"),
-        "submit": post & p.isin(SUBMIT_PATHS),
-        "login": post & (p == LOGIN_PATH) & (F.col("status_code") >= 400),
-    }
-    tagged = F.array(*[F.when(conds[name], F.lit(name)) for name, _, _ in LIMITS])
-    rows = events.select("event_time", *REQUEST_LOG.fieldNames(), F.explode(F.array_compact(tagged)).alias("limit_class"))
-    distinct_rows = rows.groupBy(
-        F.window("event_time", f"{BUCKET_MINUTES} minutes").alias("bucket"), "limit_class", *REQUEST_LOG.fieldNames()
-    ).agg(F.count(F.lit(1)).alias("copies"))
+    counted = raw.filter(F.size(limit_classes()) > 0)
+    timed = counted.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", late)
 
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "client", "limit_class", "ts", "method", "path", "status_code", F.lit(batch_id).alias("batch_id")
-        ).write.mode("append").parquet(sink)
+    def commit_counts(batch: DataFrame, batch_id: int) -> None:
+        state.write_snapshot(spark, sink, batch_id, {"counts": window_counts(batch)})
 
     return (
-        distinct_rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(append_updates).trigger(availableNow=True).start()
+        timed.dropDuplicates().writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        .foreachBatch(commit_counts).trigger(availableNow=True).start()
     )
 
 
-def audit_from_buckets(spark: SparkSession, sink: str, limits=LIMITS) -> DataFrame:
-    """Count the streamed distinct requests per class window and keep those over the limit."""
-    rows = spark.read.parquet(sink).drop("batch_id").distinct().join(_limits_df(spark, limits), "limit_class")
-    start, end = _window_bounds(F.col("minutes"))
-    counts = rows.groupBy("client", "limit_class", start.alias("window_start"), end.alias("window_end"), "max_requests").agg(
-        F.count(F.lit(1)).alias("request_count")
-    )
-    return over_limit(counts)
+def audit_from_counts(spark: SparkSession, sink: str, limits=LIMITS) -> DataFrame:
+    """Add up the counts of all micro-batches and keep the windows over the limit."""
+    paths = [f"{path}/counts" for path in state.committed_attempts(spark, sink).values()]
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], COUNTS_SCHEMA)
+    window = ["client", "limit_class", "window_start", "window_end"]
+    return over_limit(counts.groupBy(*window).agg(F.sum("request_count").alias("request_count")), limits)
 
 
 def rate_limit_audit_stream(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """Run the streaming audit to the end of the available log and return its result."""
     base = work_dir or f"{checkpoint_dir(spark).rstrip('/')}/rate-limit-{uuid.uuid4().hex}"
-    query = start_rate_limit_stream(spark, source, f"{base}/buckets", f"{base}/checkpoint")
+    query = start_rate_limit_stream(spark, source, f"{base}/counts", f"{base}/checkpoint")
     query.awaitTermination()
-    return audit_from_buckets(spark, f"{base}/buckets")
+    return audit_from_counts(spark, f"{base}/counts")
 
 
 RATE_LIMIT_AUDIT_SQL = """

@@ -69,9 +69,16 @@ def test_rate_limit_stream_restart(spark, scratch):
     rate_limits.start_rate_limit_stream(spark, src, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     _feed(pieces[2:], src)
     rate_limits.start_rate_limit_stream(spark, src, sink, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = rows_of_spark(rate_limits.audit_from_buckets(spark, sink, limits))
+    got = rows_of_spark(rate_limits.audit_from_counts(spark, sink, limits))
     want = rows_of_spark(rate_limits.rate_limit_audit(spark, log, limits))
     assert got == want and len(want) >= 5
+    # every micro-batch keeps one count per window, and all counts add up to the distinct requests
+    kept = [spark.read.parquet(f"{path}/counts") for path in rate_limits.state.committed_attempts(spark, sink).values()]
+    assert len(kept) >= 4  # Spark adds batches without data to clear its state
+    for counts in kept:
+        assert counts.count() == counts.select("client", "limit_class", "window_start").distinct().count()
+    total = sum(counts.agg(F.sum("request_count")).first()[0] for counts in kept)
+    assert total == rate_limits.window_counts(log.dropDuplicates()).agg(F.sum("request_count")).first()[0]
 
 
 def _overtaken(*deliveries):
