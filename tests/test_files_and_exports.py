@@ -62,11 +62,19 @@ def test_maintenance_cycle_writes_and_never_lists_referenced(spark, scratch):
     out = os.path.join(scratch, "maint")
     summary = jobs.maintenance_cycle(spark, d, AS_OF, out_dir=out).first()
     manifest = spark.read.parquet(os.path.join(out, "delete_manifest.parquet"))
-    assert manifest.filter(F.col("reason") == "orphan").count() == summary.orphan_files
     cleared = {n: spark.read.parquet(os.path.join(out, f"{n}.parquet")) for n in ("bookings", "slot_bookings", "cnc_bookings")}
     refs = retention.referenced_files(cleared["bookings"], cleared["slot_bookings"], cleared["cnc_bookings"])
-    orphans = manifest.filter(F.col("reason") == "orphan")
-    assert orphans.join(refs, "file_path").count() == 0
+    assert summary == jobs.maintenance_cycle(spark, d, AS_OF).first()
+    in_use = retention.files_in_use(cleared)
+    assert manifest.filter("reason = 'retention'").join(in_use, ["file_path", "storage_provider"]).count() == 0
+    removed = retention.removed_files(read_table(spark, d, "release_results")).select(F.col("_rp").alias("file_path"))
+    gone = retention.retention_candidates(*[read_table(spark, d, n) for n in cleared], AS_OF).join(removed, "file_path")
+    swept = retention.orphan_files(read_table(spark, d, "file_inventory"), refs, AS_OF, already_removed=gone)
+    assert swept.count() == summary.orphan_files
+    # all that the sweep finds is listed, but for files in the upload folder that a row without a provider uses
+    used = {r.file_path for r in in_use.filter("storage_provider = 'local'").collect()}
+    want = sorted(r.file_path for r in swept.collect() if r.area == "tmp" or r.file_path not in used)
+    assert sorted(r.file_path for r in manifest.filter("reason = 'orphan'").collect()) == want != []
     assert cleared["bookings"].count() == read_table(spark, d, "bookings").count()
 
 

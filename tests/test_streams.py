@@ -77,7 +77,7 @@ def test_rate_limit_stream_restart(spark, scratch):
     assert len(kept) >= 4  # Spark adds batches without data to clear its state
     for counts in kept:
         assert counts.count() == counts.select("client", "limit_class", "window_start").distinct().count()
-    total = sum(counts.agg(F.sum("request_count")).first()[0] for counts in kept)
+    total = sum(counts.agg(F.sum("request_count")).first()[0] or 0 for counts in kept)
     assert total == rate_limits.window_counts(log.dropDuplicates()).agg(F.sum("request_count")).first()[0]
 
 
