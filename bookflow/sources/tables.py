@@ -9,8 +9,14 @@ silently cast or filled with NULL. Extra columns are dropped.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.fs
+import pyarrow.parquet
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -121,6 +127,12 @@ SCHEMAS: dict[str, StructType] = {
 OPTIONAL_COLUMNS: dict[str, set[str]] = {"bookings": set(PERSONAL_COLUMNS)}
 
 
+#: Where Spark keeps the schema of a table in the files it writes.
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+#: Digests of file lists that were found to have their declared schema.
+_CHECKED: set[bytes] = set()
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared column names and types."""
 
@@ -149,13 +161,55 @@ def check_schema(found: StructType, declared: StructType, name: str, optional: s
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _footers(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The schema in the footer of every file, as text; none where Arrow can't open the file."""
+    for part in parts:
+        schemas = []
+        for file in part["file"]:
+            try:
+                system, path = pyarrow.fs.FileSystem.from_uri(file)
+                footer = pyarrow.parquet.read_metadata(path, filesystem=system)
+                columns = str(footer.schema).partition("\n")[2]  # the first line names a Python object
+                schemas.append(f"{columns}{(footer.metadata or {}).get(SPARK_SCHEMA)}")
+            except (OSError, ValueError, NotImplementedError):
+                schemas.append(None)
+        yield pd.DataFrame({"file": part["file"], "footer": schemas})
+
+
 def _file_schemas(spark: SparkSession, table: DataFrame) -> list[StructType]:
-    """Schema of every file of a table; footers are read by small Spark jobs side by side."""
+    """The different schemas that the files of a table have.
+
+    One job reads all footers; Spark then tells the schema of one file for each
+    different footer. Files in a store that Arrow can't open are merged by Spark,
+    also in one job. That refuses other types, but a column that only some of
+    these files lack reads as NULL.
+    """
     files = table.inputFiles()
     if len(files) < 2:
         return [table.schema]
-    with ThreadPoolExecutor(16) as pool:
-        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+    tasks = min(len(files), spark.sparkContext.defaultParallelism * 4)
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+    kinds = listed.mapInPandas(_footers, "file string, footer string").groupBy("footer").agg(F.min("file").alias("file")).collect()
+    schemas = [spark.read.parquet(kind.file).schema for kind in kinds if kind.footer is not None]
+    if len(schemas) < len(kinds):
+        try:
+            schemas.append(spark.read.option("mergeSchema", "true").parquet(*files).schema)
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise SchemaMismatch("files differ in their column types") from error
+    return schemas
+
+
+def _check_files(spark: SparkSession, table: DataFrame, declared: StructType, name: str, optional: set[str]) -> None:
+    """Compare every file with the declared schema, once for the same files: new data comes in files with new names."""
+    key = hashlib.sha256(repr((declared.json(), sorted(optional), sorted(table.inputFiles()))).encode()).digest()
+    if key in _CHECKED:
+        return
+    for schema in _file_schemas(spark, table):
+        check_schema(schema, declared, name, optional)
+    if len(table.inputFiles()) > 1:
+        _CHECKED.add(key)
 
 
 def read_table(
@@ -178,8 +232,7 @@ def read_table(
         whole = spark.read.parquet(path)
         found = whole.schema
         if strict:
-            for schema_of_file in _file_schemas(spark, whole):
-                check_schema(schema_of_file, declared, name, optional)
+            _check_files(spark, whole, declared, name, optional)
         present = set(found.fieldNames())
         declared = StructType([f for f in declared.fields if f.name in present or f.name not in optional])
     return spark.read.schema(declared).parquet(path)
