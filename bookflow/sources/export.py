@@ -79,19 +79,29 @@ def csv_lines(bookings: DataFrame, printers: DataFrame) -> DataFrame:
 
 
 def write_csv_file(spark: SparkSession, lines: DataFrame, out_dir: str, name: str = CSV_FILE_NAME) -> str:
-    """Write the numbered lines as one text file ``<out_dir>/<name>``, lines joined by newlines."""
-    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src_dir.getFileSystem(conf)
-    part = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")][0]
-    target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}")
+    """Write the numbered lines as one text file ``<out_dir>/<name>``, lines joined by newlines.
+
+    Tasks sort and write ranges of lines side by side; their files are then
+    joined in order, as a stream of bytes.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    target = path(f"{out_dir.rstrip('/')}/{name}")
+    fs = target.getFileSystem(conf)
     if fs.exists(target):
         raise FileExistsError(str(target))
-    fs.rename(part, target)
-    fs.delete(src_dir, True)
+    staging = path(f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}")
+    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(str(staging))
+    parts = sorted(str(s.getPath()) for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-"))
+    joined = path(staging, "joined")
+    out = fs.create(joined)
+    for part in parts:
+        source = fs.open(path(part))
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+        source.close()
+    out.close()
+    fs.rename(joined, target)
+    fs.delete(staging, True)
     return str(target)
 
 

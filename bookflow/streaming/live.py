@@ -47,12 +47,6 @@ ALERTS_SCHEMA = "kind string, id bigint, completed_at timestamp_ntz, due_at time
 META_SCHEMA = "max_seq bigint, max_ts timestamp_ntz, compacted int"
 
 
-def _written(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
-    """The rows of table ``name`` that all committed batches have added."""
-    paths = [f"{path}/{name}" for path in state.committed_attempts(spark, root).values()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
 def _meta(spark: SparkSession, root: str):
     """What the newest batch knew: highest ``seq`` and time so far, and the batch that last gathered all changes."""
     newest = state.latest(spark, root)
@@ -166,7 +160,7 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     first, last = cmds.agg(F.min("seq"), F.max("seq")).first()
     if first is None:
         return
-    applied = _written(spark, root, "applied", "seq bigint").filter(F.col("seq").between(first, last))
+    applied = state.read_all(spark, root, "applied", "seq bigint").filter(F.col("seq").between(first, last))
     cmds = cmds.join(applied, "seq", "left_anti").select(*COMMANDS.fieldNames()).checkpoint(eager=True)
     top = cmds.agg(F.max("seq").alias("seq"), F.max("ts").alias("ts")).first()
     if top.seq is None:
@@ -192,7 +186,7 @@ def apply_commands(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     due = completions
     if meta:
         since = min(meta.max_ts - ALERT_LATENESS, as_of)
-        older = _written(spark, root, "completions", COMPLETIONS_SCHEMA).filter(F.col("due_on").between(since.date(), until.date()))
+        older = state.read_all(spark, root, "completions", COMPLETIONS_SCHEMA).filter(F.col("due_on").between(since.date(), until.date()))
         older = older.filter(F.timestamp_add("HOUR", F.lit(48), F.col("completed_at")) > ntz(since))
         due = due.unionByName(older)
     newest = _newest(earlier.unionByName(changed))
@@ -250,14 +244,14 @@ def live_boards(spark: SparkSession, root: str, initial: dict[str, DataFrame]) -
 
 def out_of_order(spark: SparkSession, root: str) -> DataFrame:
     """Every command that arrived out of order, with the batch that carried it."""
-    return _written(spark, root, "out_of_order", StructType([*COMMANDS.fields, StructField("batch_id", IntegerType())]))
+    return state.read_all(spark, root, "out_of_order", StructType([*COMMANDS.fields, StructField("batch_id", IntegerType())]))
 
 
 def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts that the stream has raised so far, each once."""
-    return _written(spark, root, "alerts", ALERTS_SCHEMA)
+    return state.read_all(spark, root, "alerts", ALERTS_SCHEMA)
 
 
 def alerts(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     """All overdue alerts by what is known now (final once the stream has ended)."""
-    return _alerts(_written(spark, root, "completions", COMPLETIONS_SCHEMA), changes(spark, root), as_of)
+    return _alerts(state.read_all(spark, root, "completions", COMPLETIONS_SCHEMA), changes(spark, root), as_of)

@@ -112,8 +112,7 @@ def start_rate_limit_stream(spark: SparkSession, source: str, sink: str, checkpo
 
 def audit_from_counts(spark: SparkSession, sink: str, limits=LIMITS) -> DataFrame:
     """Add up the counts of all micro-batches and keep the windows over the limit."""
-    paths = [f"{path}/counts" for path in state.committed_attempts(spark, sink).values()]
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], COUNTS_SCHEMA)
+    counts = state.read_all(spark, sink, "counts", COUNTS_SCHEMA)
     window = ["client", "limit_class", "window_start", "window_end"]
     return over_limit(counts.groupBy(*window).agg(F.sum("request_count").alias("request_count")), limits)
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bookflow import jobs
@@ -114,3 +115,12 @@ def test_json_round_trip(spark):
                 assert dt.datetime.fromisoformat(obj[k]) == v
             else:
                 assert obj[k] == v
+
+
+def test_csv_parts_are_joined_in_order(spark, scratch):
+    lines = spark.range(50_000).select(F.col("id").alias("line_no"), F.concat(F.lit("line "), "id").alias("line")).repartition(7)
+    with open(export.write_csv_file(spark, lines, scratch).removeprefix("file:"), encoding="utf-8") as file:
+        assert file.read().splitlines() == [f"line {i}" for i in range(50_000)]
+    with pytest.raises(FileExistsError):
+        export.write_csv_file(spark, lines, scratch)
+    assert [name for name in os.listdir(scratch) if "staging" in name] == []
