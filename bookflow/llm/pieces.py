@@ -14,8 +14,10 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -122,9 +124,7 @@ class Encoder:
 
     def __init__(self, known: dict[str, bytes], vocabulary: Vocabulary):
         self.known, self.costs, self.byte_ids = known, vocabulary.costs, vocabulary.bytes
-        #: Costs of all pieces and of their beginnings, so that a search ends where no piece goes on.
-        self.begun = {piece[:end]: math.inf for piece in self.costs for end in range(1, len(piece))}
-        self.begun |= {piece: cost for piece, (_, cost) in self.costs.items()}
+        self.found: ahocorasick.Automaton | None = None  # finds all pieces in a unit; built where it is used
         self.words: Remembered | None = None
 
     def word(self, word: str) -> bytes:
@@ -132,28 +132,34 @@ class Encoder:
 
     def cheapest(self, unit: str) -> bytes:
         """The pieces that the lattice would give to ``unit``, which may be of any length."""
-        size, cost_of = len(unit), self.begun.get
-        best, came = [0.0] + [math.inf] * size, [0] * (size + 1)
-        for start in range(size):
-            so_far = best[start]
-            if unit[start] not in self.costs and so_far + SPELT < best[start + 1]:
-                best[start + 1], came[start + 1] = so_far + SPELT, start
-            for end in range(start + 1, size + 1):
-                cost = cost_of(unit[start:end])
-                if cost is None:
-                    break
-                if so_far + cost < best[end]:
-                    best[end], came[end] = so_far + cost, start
+        if self.found is None:
+            self.found = ahocorasick.Automaton()
+            for piece, (_, cost) in self.costs.items():
+                self.found.add_word(piece, (len(piece), cost))
+            self.found.make_automaton()
+        # by their last character, and of those that share it the longest first, so that it wins among equals
+        edges = self.found.iter(unit)
+        if not self.costs.keys() >= set(unit):
+            spelt = [(at, (1, SPELT)) for at, letter in enumerate(unit) if letter not in self.costs]
+            edges = sorted([*edges, *spelt], key=lambda edge: (edge[0], -edge[1][0]))
+        best, came = [0.0] + [math.inf] * len(unit), [0] * (len(unit) + 1)
+        for last, (length, cost) in edges:
+            last += 1
+            cost += best[last - length]
+            if cost < best[last]:
+                best[last], came[last] = cost, last - length
         ids: list[int] = []
         end = len(unit)
         while end:
             piece = unit[came[end] : end]
-            if piece in self.costs:
-                ids.append(self.costs[piece][0])
+            known = self.costs.get(piece)
+            if known:
+                ids.append(known[0])
             else:
                 ids.extend(self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass")))
             end = came[end]
-        return np.array(ids[::-1], np.int32).tobytes()
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if self.words is None:
