@@ -11,9 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 import uuid
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,20 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookflow.llm.common import Remembered, table
+from bookflow.llm.common import table
 from bookflow.session import checkpoint_dir
 
 LENGTH = 512
 STRIDE = 2 * LENGTH + 1
 SHARD_ROWS = 8192
 KEY = 20_240_229
-#: Encoded words that a worker remembers, twice.
-REMEMBERED = 300_000
 
 #: How the vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Cuts that the pattern makes too, for texts with more than one space in a row.
-UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 
 
 class Tokenizer:
@@ -45,18 +39,10 @@ class Tokenizer:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
         self.end = len(merges)
-        self.units = Remembered(self.plain, REMEMBERED // 10)
-        self.words = Remembered(lambda word: self.plain(" " + word), REMEMBERED)
 
-    def plain(self, text: str) -> bytes:
-        return array("H", self.coding.encode_ordinary(text)).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of ``text``. The pattern always cuts before a single space, so words can be encoded apart."""
-        if "  " in text:
-            return b"".join(map(self.units.__getitem__, UNIT.findall(text)))
-        first, *words = text.split(" ")
-        return self.units[first] + b"".join(map(self.words.__getitem__, words))
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of ``text``, as 16-bit numbers."""
+        return self.coding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
 
 
 def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -87,7 +73,7 @@ def _sequences(parts: Iterator[pd.DataFrame], ranks: str) -> Iterator[list[bytes
     rest = b""
     for part in parts:
         for at in range(0, len(part), 256):
-            texts = [rest] + [tokenizer.encode(text or "") + end for text in part["text"].iloc[at : at + 256]]
+            texts = [rest] + [tokenizer.encode(text or "").tobytes() + end for text in part["text"].iloc[at : at + 256]]
             tokens = b"".join(texts)
             whole = len(tokens) // size * size
             rest = tokens[whole:]
@@ -138,9 +124,15 @@ def write_shards(texts: DataFrame, ranks: str, path: str, key: int = KEY) -> int
     return total
 
 
+def _shard_files(spark: SparkSession, path: str) -> DataFrame:
+    """All shards as files, with their number."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    return files if "shard" in files.columns else files.withColumn("shard", F.lit(None).cast("long"))  # there are none
+
+
 def read_shards(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
     """Slot and token ids of all sequences from slot ``start`` on; shards before it are not read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).filter(F.col("shard") >= start // SHARD_ROWS)
+    files = _shard_files(spark, path).filter(F.col("shard") >= start // SHARD_ROWS)
 
     def records(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -155,8 +147,7 @@ def read_shards(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
 
 def manifest(spark: SparkSession, path: str) -> DataFrame:
     """Each shard's first slot, records, bytes and checksum."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select(
+    return _shard_files(spark, path).select(
         F.col("shard").cast("long").alias("shard"),
         (F.col("shard") * SHARD_ROWS).cast("long").alias("first_slot"),
         F.floor(F.col("length") / STRIDE).alias("n_sequences"),

@@ -23,10 +23,10 @@ def random_texts():
     return ["".join(draw.choice([" ", "\n", "a", "'s", "1", "!", "é", "\t "]) for _ in range(draw.randint(1, 12))) for _ in range(3000)]
 
 
-def test_units_change_nothing():
+def test_ids_as_plainly_encoded():
     tokenizer = Tokenizer(RANKS)
     for text in ("It's  a   test.\n\n  New\tline \n", " x\n", "don't 12ab !!  ", "é 日本  x", ""):
-        assert np.frombuffer(tokenizer.encode(text), np.uint16).tolist() == tokenizer.coding.encode_ordinary(text)
+        assert tokenizer.encode(text).tolist() == tokenizer.coding.encode_ordinary(text)
 
 
 def test_shards_hold_every_text(spark, scratch):
@@ -53,3 +53,4 @@ def test_shards_hold_every_text(spark, scratch):
 
 def test_no_texts(spark, scratch):
     assert write_shards(spark.createDataFrame([], "text string"), RANKS, f"{scratch}/none") == 0
+    assert manifest(spark, f"{scratch}/none").collect() == read_shards(spark, f"{scratch}/none").collect() == []
