@@ -9,9 +9,12 @@ fixed as neither, so that the best tags of a text are found run by run.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -63,8 +66,7 @@ def base_spans(text: bytes) -> list[Span]:
 def candidate_runs(text: bytes) -> Iterator[list[tuple[int, int, list[int]]]]:
     """Runs of neighbouring tokens that may be secrets: start, end and feature numbers of each."""
     tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
-    marks = len(text) - len(text.translate(None, b"={};_\"'"))
-    file_feature = str(min(3, 40 * marks // (len(text) + 1)))
+    file_feature = _file_look(text)
     run: list[tuple[int, int, list[int]]] = []
     for i, (start, end) in enumerate(tokens):
         if end - start < LEAST_TOKEN:
@@ -80,6 +82,12 @@ def candidate_runs(text: bytes) -> Iterator[list[tuple[int, int, list[int]]]]:
         yield run
 
 
+def _file_look(text: bytes) -> str:
+    """How much of the text is marks of code, in steps."""
+    marks = len(text) - len(text.translate(None, b"={};_\"'"))
+    return str(min(3, 40 * marks // (len(text) + 1)))
+
+
 @lru_cache(100_000)
 def _feature(name: str, value: bytes | str) -> int:
     return zlib.crc32(f"{name} {value!r}".encode() if isinstance(value, bytes) else f"{name} {value}".encode()) % FEATURES
@@ -125,9 +133,12 @@ class TokenTagger:
         return scores
 
     def tags(self, run: list[tuple[int, int, list[int]]]) -> list[int]:
-        """The best tags, by Viterbi."""
-        scores = self.scores(run)
-        if len(run) == 1:
+        return self.best(self.scores(run))
+
+    def best(self, scores: np.ndarray) -> list[int]:
+        """The best tags for the scores of a run's tokens, by Viterbi."""
+        scores[0, INSIDE] = -1e9
+        if len(scores) == 1:
             return [int(scores[0].argmax())]
         best, back = scores[0], []
         for row in scores[1:]:
@@ -163,11 +174,11 @@ def fitted(texts: list[bytes]) -> TokenTagger:
     """A tagger that has learnt from the fixed patterns' finds in ``texts``."""
     examples = []
     for text in texts:
-        spans = base_spans(text)
+        touches = touching(base_spans(text))
         for run in candidate_runs(text):
             tags: list[int] = []
             for start, end, _ in run:
-                secret = any(a < end and start < b for a, _, b in spans)
+                secret = touches(start, end)
                 tags.append((INSIDE if tags and tags[-1] != OUTSIDE else BEGIN) if secret else OUTSIDE)
             examples.append((run, tags))
     tagger = TokenTagger()
@@ -178,23 +189,112 @@ def fitted(texts: list[bytes]) -> TokenTagger:
     return tagger
 
 
-def scanned(text: bytes, tagger: TokenTagger) -> list[Span]:
+class TokenScores:
+    """Scores of all candidates of a text at once.
+
+    A score is a sum over the token, those around it and the look of the file.
+    What a token adds, as itself and as a neighbour, is worked out once and
+    remembered until HELD tokens or HELD_BYTES of them are known.
+    """
+
+    HELD, HELD_BYTES = 200_000, 1 << 24
+    AROUND = ("last", "last but one", "next")
+
+    def __init__(self, tagger: TokenTagger):
+        self.tagger = tagger
+        self.rows: dict[bytes, int] = {}
+        self.table = np.zeros((1024, 1 + len(self.AROUND), 3))
+        self.held = 0
+        self.before: dict[bytes, np.ndarray] = {}
+        away = self.tagger.moves[self.tagger.moves > -1e8].max() - self.tagger.moves[OUTSIDE, OUTSIDE]
+        #: A token that is this much better off outside is so in the best tags of any run.
+        self.safe = 2 * max(0.0, away) + 1e-6
+
+    def row(self, token: bytes) -> int:
+        row = self.rows[token] = len(self.rows)
+        self.held += len(token)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        weights, low = self.tagger.weights, token.lower()
+        self.table[row, 0] = weights[_shape.__wrapped__(token)].sum(axis=0) if len(token) >= LEAST_TOKEN else 0
+        self.table[row, 1:] = weights[[_feature.__wrapped__(name, low) for name in self.AROUND]]
+        return row
+
+    def preceded(self, before: bytes) -> np.ndarray:
+        found = self.before.get(before)
+        if found is None:
+            found = self.before[before] = self.tagger.weights[_feature.__wrapped__("before", before.strip())]
+        return found
+
+    def secrets(self, text: bytes) -> list[tuple[int, int]]:
+        """Tagged secrets: start and end."""
+        if len(self.rows) > self.HELD or self.held > self.HELD_BYTES:
+            self.rows, self.held = {}, 0
+        if len(self.before) > self.HELD:
+            self.before = {}
+        places = np.array([m.span() for m in TOKEN.finditer(text)]).reshape(-1, 2)
+        at = np.flatnonzero(places[:, 1] - places[:, 0] >= LEAST_TOKEN)
+        if not len(at):
+            return []
+        known = self.rows
+        rows = np.array([known[t] if t in known else self.row(t) for t in (b"", b"", *TOKEN.findall(text), b"")])
+        table = self.table
+        scores = table[rows[at + 2], 0] + table[rows[at + 1], 1] + table[rows[at], 2] + table[rows[at + 3], 3]
+        scores += np.array([self.preceded(text[max(0, start - 3) : start]) for start in places[at, 0].tolist()])
+        scores += self.tagger.weights[_feature("file", _file_look(text))]
+
+        maybe = scores[:, BEGIN:].max(axis=1) - scores[:, OUTSIDE] > -self.safe
+        if not maybe.any():
+            return []
+        found: list[tuple[int, int]] = []
+        cuts = np.flatnonzero(np.diff(at) > 1) + 1
+        for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(at)]):
+            if not maybe[first:last].any():
+                continue
+            for (start, end), tag in zip(places[at[first:last]].tolist(), self.tagger.best(scores[first:last])):
+                if tag == INSIDE:
+                    found[-1] = (found[-1][0], end)
+                elif tag == BEGIN:
+                    found.append((start, end))
+        return found
+
+
+def touching(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a stretch of text shares a character with one of the sorted ``spans``."""
+    starts, ends = [s[0] for s in spans], list(accumulate((s[2] for s in spans), max))
+
+    def touches(start: int, end: int) -> bool:
+        earlier = bisect_left(starts, end)
+        return earlier > 0 and ends[earlier - 1] > start
+
+    return touches
+
+
+def scanned(text: bytes, scores: TokenScores) -> list[Span]:
     """Base spans, and tagged secrets that don't touch one."""
     base = base_spans(text)
-    found: list[Span] = []
-    for run in candidate_runs(text):
-        for (start, end, _), tag in zip(run, tagger.tags(run)):
-            if tag == INSIDE and found:
-                found[-1] = (found[-1][0], found[-1][1], end)
-            elif tag == BEGIN:
-                found.append((start, len(PATTERNS), end))
-    return sorted(base + [s for s in found if not any(a < s[2] and s[0] < b for a, _, b in base)])
+    touches = touching(base)
+    return sorted(base + [(start, len(PATTERNS), end) for start, end in scores.secrets(text) if not touches(start, end)])
 
 
 def span_list(spans: list[Span], text: bytes) -> str:
     """``kind:start:end`` in characters, joined by commas."""
-    at = lambda i: len(text[:i].translate(None, INNER))
-    return ",".join(f"{KINDS[rank]}:{at(start)}:{at(end)}" for start, rank, end in spans)
+    at, last, characters = {}, 0, 0
+    for place in sorted({place for start, _, end in spans for place in (start, end)}):
+        characters += len(text[last:place].translate(None, INNER))
+        at[place], last = characters, place
+    return ",".join(f"{KINDS[rank]}:{at[start]}:{at[end]}" for start, rank, end in spans)
+
+
+_scores: dict[str, TokenScores] = {}
+
+
+def remembered(name: str, tagger: TokenTagger) -> TokenScores:
+    """The scores that this worker has remembered for the tagger called ``name``; it holds those of one at a time."""
+    if name not in _scores:
+        _scores.clear()
+        _scores[name] = TokenScores(tagger)
+    return _scores[name]
 
 
 def secrets_in(text: Column, sample: DataFrame) -> Column:
@@ -202,22 +302,22 @@ def secrets_in(text: Column, sample: DataFrame) -> Column:
 
     The tagger is fitted on at most SAMPLE_DOCS texts of ``sample`` (column text), picked by hash.
     """
-    texts = (
-        sample.filter(F.octet_length("text") <= SAMPLE_BYTES)
-        .select(F.col("text").cast("binary").alias("text"))
-        .filter(F.col("text").cast("string").rlike(r"[0-9]\S{11}|AKIA|(?i:password|passwd|secret|token|api_?key)"))
-        .orderBy(F.xxhash64("text"))
-        .limit(SAMPLE_DOCS)
-    )
+    short = sample.filter(F.octet_length("text") <= SAMPLE_BYTES).select(F.col("text").cast("binary").alias("text"))
+    hinted = F.col("text").cast("string").rlike(r"[0-9]\S{11}|AKIA|(?i:password|passwd|secret|token|api_?key)")
+    order = F.xxhash64("text")
+    # the hashes alone tell where the sample ends, so that few texts have to be sorted
+    last = short.filter(hinted).select(order.alias("at")).orderBy("at").limit(SAMPLE_DOCS).agg(F.max("at")).first()[0]
+    texts = short.filter(order <= F.lit(last).cast("long")).filter(hinted).orderBy(order).limit(SAMPLE_DOCS)
     tagger = sample.sparkSession.sparkContext.broadcast(fitted([bytes(row["text"]) for row in texts.toLocalIterator()]))
+    name = uuid.uuid4().hex
     counts = [StructField(f"n_{kind}", LongType()) for kind in PATTERNS]
 
     @pandas_udf(StructType([*counts, StructField("base", StringType()), StructField("spans", StringType())]))
     def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, scores = [], remembered(name, tagger.value)
         for text in texts:
             text = text or b""
-            spans = scanned(text, tagger.value)
+            spans = scanned(text, scores)
             base = [s for s in spans if s[1] < len(PATTERNS)]
             numbers = [sum(s[1] == rank for s in base) for rank in range(len(PATTERNS))]
             rows.append((*numbers, span_list(base, text), span_list(spans, text)))
