@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import re
 import uuid
-import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -90,14 +90,28 @@ def _file_look(text: bytes) -> str:
 
 @lru_cache(100_000)
 def _feature(name: str, value: bytes | str) -> int:
-    return zlib.crc32(f"{name} {value!r}".encode() if isinstance(value, bytes) else f"{name} {value}".encode()) % FEATURES
+    return crc32(f"{name} {value!r}".encode() if isinstance(value, bytes) else f"{name} {value}".encode()) % FEATURES
+
+
+#: The groups of characters that tell a token's shape, and bytes by their group; "0" stands for digits.
+GROUPS = {"a": b"ghijklmnopqrstuvwxyz", "h": b"abcdef", "A": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "p": b".@:/()+", "_": b"-_="}
+LETTERS = bytearray(b"." * 256)
+for _letter, _chars in (GROUPS | {"0": b"0123456789"}).items():
+    for _char in _chars:
+        LETTERS[_char] = ord(_letter)
+NOTHING = (0.0, 0.0, 0.0)
+
+
+def _quoted(token: bytes) -> bytes:
+    """The end of a token's name as a neighbour, after the opening quote."""
+    low = token.lower()
+    return low + b"'" if low.isalnum() else repr(low)[2:].encode()
 
 
 @lru_cache(100_000)
 def _shape(token: bytes) -> list[int]:
     kinds = "".join(
-        letter for letter, chars in (("a", b"ghijklmnopqrstuvwxyz"), ("h", b"abcdef"), ("A", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("p", b".@:/()+"), ("_", b"-_="))
-        if len(token.translate(None, chars)) < len(token)
+        letter for letter, chars in GROUPS.items() if len(token.translate(None, chars)) < len(token)
     )
     digits = len(token) - len(token.translate(None, b"0123456789"))
     names = [
@@ -107,7 +121,7 @@ def _shape(token: bytes) -> list[int]:
         f"digits {4 * digits // len(token)} {kinds}",
         f"variety {min(len(set(token)) // 4, 6)}",
     ]
-    return [zlib.crc32(name.encode()) % FEATURES for name in names]
+    return [crc32(name.encode()) % FEATURES for name in names]
 
 
 def _features(token: bytes, near: list[bytes], before: bytes, tokens: list, i: int, text: bytes, file_feature: str) -> list[int]:
@@ -199,26 +213,39 @@ class TokenScores:
 
     HELD, HELD_BYTES = 200_000, 1 << 24
     AROUND = ("last", "last but one", "next")
+    BEGINNINGS = [crc32(f"{name} b'".encode()) for name in AROUND]
 
     def __init__(self, tagger: TokenTagger):
         self.tagger = tagger
         self.rows: dict[bytes, int] = {}
         self.table = np.zeros((1024, 1 + len(self.AROUND), 3))
         self.held = 0
+        self.shapes: dict[tuple, tuple[float, ...]] = {}
         self.before: dict[bytes, np.ndarray] = {}
         away = self.tagger.moves[self.tagger.moves > -1e8].max() - self.tagger.moves[OUTSIDE, OUTSIDE]
         #: A token that is this much better off outside is so in the best tags of any run.
         self.safe = 2 * max(0.0, away) + 1e-6
 
-    def row(self, token: bytes) -> int:
-        row = self.rows[token] = len(self.rows)
-        self.held += len(token)
-        if row == len(self.table):
+    def learn(self, tokens: list[bytes]) -> None:
+        """Gives a row of the table to each of these new tokens."""
+        first = len(self.rows)
+        self.rows.update(zip(tokens, range(first, first + len(tokens))))
+        self.held += sum(map(len, tokens))
+        while len(self.rows) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        weights, low = self.tagger.weights, token.lower()
-        self.table[row, 0] = weights[_shape.__wrapped__(token)].sum(axis=0) if len(token) >= LEAST_TOKEN else 0
-        self.table[row, 1:] = weights[[_feature.__wrapped__(name, low) for name in self.AROUND]]
-        return row
+        rows = slice(first, first + len(tokens))
+        self.table[rows, 0] = [self.shape(token) if len(token) >= LEAST_TOKEN else NOTHING for token in tokens]
+        around = [[crc32(end, begin) % FEATURES for begin in self.BEGINNINGS] for end in map(_quoted, tokens)]
+        self.table[rows, 1:] = self.tagger.weights[around]
+
+    def shape(self, token: bytes) -> tuple[float, ...]:
+        """The score of a token's shape, remembered for all tokens that have the same one."""
+        letters = token.translate(LETTERS)
+        key = (frozenset(letters), min(len(token) // 8, 8), 4 * letters.count(b"0") // len(token), min(len(set(token)) // 4, 6))
+        found = self.shapes.get(key)
+        if found is None:
+            found = self.shapes[key] = tuple(self.tagger.weights[_shape.__wrapped__(token)].sum(axis=0))
+        return found
 
     def preceded(self, before: bytes) -> np.ndarray:
         found = self.before.get(before)
@@ -236,8 +263,11 @@ class TokenScores:
         at = np.flatnonzero(places[:, 1] - places[:, 0] >= LEAST_TOKEN)
         if not len(at):
             return []
-        known = self.rows
-        rows = np.array([known[t] if t in known else self.row(t) for t in (b"", b"", *TOKEN.findall(text), b"")])
+        tokens = [b"", b"", *TOKEN.findall(text), b""]
+        new = set(tokens).difference(self.rows)
+        if new:
+            self.learn(list(new))
+        rows = np.fromiter(map(self.rows.__getitem__, tokens), np.int64, len(tokens))
         table = self.table
         scores = table[rows[at + 2], 0] + table[rows[at + 1], 1] + table[rows[at], 2] + table[rows[at + 3], 3]
         scores += np.array([self.preceded(text[max(0, start - 3) : start]) for start in places[at, 0].tolist()])
