@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -32,6 +33,11 @@ KEY = 20_240_229
 #: How the vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space next to white space or at the end, where the pattern may cut in other places.
+SPACES = re.compile(r"\s(?:\s|$)")
+#: Words whose number of tokens is remembered; one text more may be added.
+REMEMBERED = 100_000
+
 
 class Tokenizer:
     def __init__(self, ranks: str):
@@ -39,11 +45,30 @@ class Tokenizer:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
         self.end = len(merges)
+        self.sizes: dict[str, int] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``, as 16-bit numbers."""
         return self.coding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
 
+    def count(self, text: str) -> int:
+        """The number of token ids of ``text``.
+
+        Where white space stands alone, the vocabulary's pattern cuts before
+        every space. The numbers of words met early, which are the frequent
+        ones, are remembered; all other words of a text are encoded together.
+        """
+        if SPACES.search(text):
+            return len(self.encode(text))
+        first, *words = text.split(" ")
+        known = list(map(self.sizes.get, words))
+        rare = [word for word, size in zip(words, known) if size is None]
+        total = len(self.encode(first)) + sum(filter(None, known))
+        if rare and len(self.sizes) < REMEMBERED:
+            self.sizes.update((word, len(self.encode(" " + word))) for word in set(rare))
+            return total + sum(map(self.sizes.__getitem__, rare))
+        return total + (len(self.encode(" " + " ".join(rare))) if rare else 0)
+
 
 def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     """A permutation of 0 to size - 1 by a keyed Feistel network; results beyond are put through it again."""
@@ -65,10 +90,23 @@ def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 _tokenizers: dict[str, Tokenizer] = {}
 
 
+def _tokenizer(ranks: str) -> Tokenizer:
+    """The tokenizer of these ranks, made once in every worker."""
+    name = hashlib.md5(ranks.encode()).hexdigest()
+    if name not in _tokenizers:
+        _tokenizers[name] = Tokenizer(ranks)
+    return _tokenizers[name]
+
+
+def _number(parts: Iterator[pd.DataFrame], ranks: str) -> int:
+    """How many sequences :func:`_sequences` gives."""
+    tokenizer = _tokenizer(ranks)
+    return -(-sum(tokenizer.count(text or "") + 1 for part in parts for text in part["text"]) // LENGTH)
+
+
 def _sequences(parts: Iterator[pd.DataFrame], ranks: str) -> Iterator[list[bytes]]:
     """Sequences of the texts of one partition, one after the other; the last is filled up with document ends."""
-    tokenizer = _tokenizers.setdefault(hashlib.md5(ranks.encode()).hexdigest(), None) or Tokenizer(ranks)
-    _tokenizers[hashlib.md5(ranks.encode()).hexdigest()] = tokenizer
+    tokenizer = _tokenizer(ranks)
     end, size = np.uint16(tokenizer.end).tobytes(), 2 * LENGTH
     rest = b""
     for part in parts:
@@ -94,7 +132,7 @@ def write_shards(texts: DataFrame, ranks: str, path: str, key: int = KEY) -> int
     shared = context.broadcast(ranks)
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = sum(map(len, _sequences(parts, shared.value)))
+        n = _number(parts, shared.value)
         yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "n": [n]})
 
     texts = texts.select("text")
