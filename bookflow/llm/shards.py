@@ -33,10 +33,10 @@ KEY = 20_240_229
 #: How the vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: White space next to white space or at the end, where the pattern may cut in other places.
+#: The part that looks ahead. It makes the search slow and matters only for white space that SPACES finds.
+LOOKAHEAD = r"|\s+(?!\S)"
+#: White space next to white space or at the end.
 SPACES = re.compile(r"\s(?:\s|$)")
-#: Words whose number of tokens is remembered; one text more may be added.
-REMEMBERED = 100_000
 
 
 class Tokenizer:
@@ -44,30 +44,13 @@ class Tokenizer:
         """``ranks``: the lines of a rank file. The number after the last rank ends a document."""
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.quick = tiktoken.Encoding("quick", pat_str=PATTERN.replace(LOOKAHEAD, ""), mergeable_ranks=merges, special_tokens={})
         self.end = len(merges)
-        self.sizes: dict[str, int] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``, as 16-bit numbers."""
-        return self.coding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
-
-    def count(self, text: str) -> int:
-        """The number of token ids of ``text``.
-
-        Where white space stands alone, the vocabulary's pattern cuts before
-        every space. The numbers of words met early, which are the frequent
-        ones, are remembered; all other words of a text are encoded together.
-        """
-        if SPACES.search(text):
-            return len(self.encode(text))
-        first, *words = text.split(" ")
-        known = list(map(self.sizes.get, words))
-        rare = [word for word, size in zip(words, known) if size is None]
-        total = len(self.encode(first)) + sum(filter(None, known))
-        if rare and len(self.sizes) < REMEMBERED:
-            self.sizes.update((word, len(self.encode(" " + word))) for word in set(rare))
-            return total + sum(map(self.sizes.__getitem__, rare))
-        return total + (len(self.encode(" " + " ".join(rare))) if rare else 0)
+        coding = self.coding if SPACES.search(text) else self.quick
+        return coding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
 
 
 def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -101,7 +84,7 @@ def _tokenizer(ranks: str) -> Tokenizer:
 def _number(parts: Iterator[pd.DataFrame], ranks: str) -> int:
     """How many sequences :func:`_sequences` gives."""
     tokenizer = _tokenizer(ranks)
-    return -(-sum(tokenizer.count(text or "") + 1 for part in parts for text in part["text"]) // LENGTH)
+    return -(-sum(len(tokenizer.encode(text or "")) + 1 for part in parts for text in part["text"]) // LENGTH)
 
 
 def _sequences(parts: Iterator[pd.DataFrame], ranks: str) -> Iterator[list[bytes]]:

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 
-from bookflow.llm import shards
 from bookflow.llm.shards import LENGTH, Tokenizer, manifest, read_shards, slots, write_shards
 
 with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as file:
@@ -30,15 +29,13 @@ def test_ids_as_plainly_encoded():
         assert tokenizer.encode(text).tolist() == tokenizer.coding.encode_ordinary(text)
 
 
-def test_counts_equal_encoding(monkeypatch):
+def test_single_and_repeated_white_space():
     draw = random.Random(8)
     words = ["a", "word", "it's", "12ab", "é!", "日本", "\n", "x\ny", "", "\u00a0", "\u2003z", "(b)", "'ll"]
-    texts = [" ".join(draw.choice(words) for _ in range(draw.randint(0, 12))) for _ in range(4000)]
-    for most in (0, 4, 100_000):
-        monkeypatch.setattr(shards, "REMEMBERED", most)
-        tokenizer = Tokenizer(RANKS)
-        for text in texts + random_texts():
-            assert tokenizer.count(text) == len(tokenizer.encode(text))
+    tokenizer = Tokenizer(RANKS)
+    for _ in range(4000):
+        text = " ".join(draw.choice(words) for _ in range(draw.randint(0, 12)))
+        assert tokenizer.encode(text).tolist() == tokenizer.coding.encode_ordinary(text)
 
 
 def test_shards_hold_every_text(spark, scratch):
